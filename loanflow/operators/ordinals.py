@@ -71,3 +71,25 @@ def with_running_weight(df: DataFrame, group: Sequence[str], value: str, weight:
     joined = within.join(F.broadcast(offsets), ["_pid", *group])
     through = F.col("_offset") + F.col("_local")
     return joined.select(*df.columns, (through - F.col(weight)).alias("before"), through.alias("through"))
+
+
+def with_prior_max(df: DataFrame, group: Sequence[str], order: str, value: str, name: str = "prior_max",
+                   num_partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the largest ``value`` among rows of the same group with a
+    smaller ``order`` (NULL for the first row of a group).
+
+    ``(group, order)`` must be unique.  As in ``with_running_weight``, a group
+    is spread over range partitions; each partition's maximum per group, a
+    table bounded by partitions + groups, carries the running maximum across
+    partition borders.
+    """
+    n = _partitions(df, num_partitions)
+    ranged = df.repartitionByRange(n, *group, order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
+    local = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("_local", F.max(value).over(local))
+    parts = ranged.groupBy("_pid", *group).agg(F.max(value).alias("_part"))
+    prior = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("_pid", *group, F.max("_part").over(prior).alias("_carried"))
+    joined = within.join(F.broadcast(carried), ["_pid", *group])
+    return joined.select(*df.columns, F.greatest("_local", "_carried").alias(name))
