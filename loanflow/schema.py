@@ -69,6 +69,10 @@ RECORD_FIELDS = tuple(RECORD_SCHEMA.fieldNames())
 # The lake: the record plus the time it was written.
 LAKE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("ingestion_timestamp", T.TimestampType())])
 
+# The lake as a stored table: times without a time zone, as written by the
+# cleaning run and read back from Parquet.
+LAKE_TABLE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("ingestion_timestamp", T.TimestampNTZType())])
+
 # The topic as a table: one row per message, as a Kafka source delivers it.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
