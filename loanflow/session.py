@@ -25,9 +25,14 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "loanflow", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume (UTC clock, AQE on)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "loanflow", **conf: str) -> SparkSession:
+    """A session with the settings the jobs assume (UTC clock, AQE on).
+
+    ``master`` is left to the launcher (spark-submit) unless given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**SESSION_DEFAULTS, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
