@@ -15,7 +15,7 @@ whose hashes agree across a whole band, i.e. names that are already alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...functions.cells import is_footer, normalize_name, normalize_text, school_key
@@ -65,35 +65,58 @@ def school_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return nodes.join(groups, "component").select("ope_id", "name", "zip5", "state", "entity", "group_size")
 
 
-def _gram_sets(names: DataFrame) -> DataFrame:
-    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("name") - 2),
-                                         lambda i: F.substring("name", i, 3)))
-    return names.where(F.length("name") >= 3).withColumn("grams", grams)
+def _gram_code(gram) -> Column:
+    """A 3-character gram as one exact long: three 21-bit code points."""
+    def point(i):
+        return F.ascii(F.substring(gram, i, 1)).cast("long")
+    return point(1) * (1 << 42) + point(2) * (1 << 21) + point(3)
+
+
+def gram_ids(names: DataFrame) -> DataFrame:
+    """``(name, ids)``: each name of 3 or more characters with its distinct 3-grams as longs."""
+    grams = F.transform(F.sequence(F.lit(1), F.length("name") - 2), lambda i: F.substring("name", i, 3))
+    return names.where(F.length("name") >= 3).select(
+        "name", F.array_distinct(F.transform(grams, _gram_code)).alias("ids"))
+
+
+def minhash_signatures(ids: DataFrame, num_hashes: int) -> DataFrame:
+    """``(name, h0 .. h{n-1})``: per name, the minimum of each seeded hash over its grams.
+
+    Grams are exploded to rows and hashed by generated code; the minima are a
+    grouped aggregate, partial on the map side.
+    """
+    rows = ids.select("name", F.explode("ids").alias("gram"))
+    hashed = rows.select("name", *[F.xxhash64("gram", F.lit(s)).alias(f"h{s}") for s in range(num_hashes)])
+    return hashed.groupBy("name").agg(*[F.min(f"h{s}").alias(f"h{s}") for s in range(num_hashes)])
 
 
 def near_duplicate_pairs(names: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs of distinct names whose 3-gram Jaccard similarity is at least ``threshold``.
 
     With 20 bands of 5 hashes, a pair at similarity 0.8 shares a band with
-    probability above 0.999; each candidate is then checked exactly, so
-    every reported pair is a true pair.
+    probability above 0.999.  Candidates must also pass the size filter
+    (Jaccard >= t needs gram counts within a factor t); each candidate's
+    exact similarity then decides, so every reported pair is a true pair.
+    The per-name table (grams, signature) is written once to the shared
+    checkpoint folder; it has one row per distinct name.
     """
-    grams = _gram_sets(names.select("name").distinct())
-    signature = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-                            lambda s: F.array_min(F.transform("grams", lambda g: F.xxhash64(g, s))))
-    signed = grams.withColumn("_sig", signature)
-    buckets = signed.select("name", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("_sig", b * rows + 1, rows), b)))
-        .alias("band", "bucket"))
+    ids = cut_lineage(gram_ids(names.select("name").distinct()).withColumn("n", F.size("ids")))
+    table = cut_lineage(ids.join(minhash_signatures(ids, bands * rows), "name"))
+    band_keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + i}") for i in range(rows)])
+                          for b in range(bands)])
+    buckets = table.select("name", "n", F.posexplode(band_keys).alias("band", "bucket"))
     a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                        & (F.col("a.name") < F.col("b.name"))) \
-        .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b")).distinct()
-    ga, gb = grams.select(F.col("name").alias("name_a"), F.col("grams").alias("ga")), \
-        grams.select(F.col("name").alias("name_b"), F.col("grams").alias("gb"))
-    scored = candidates.join(ga, "name_a").join(gb, "name_b").withColumn(
-        "similarity", F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb")))
-    return scored.where(F.col("similarity") >= threshold).select("name_a", "name_b", "similarity")
+    same_bucket = (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) \
+        & (F.col("a.name") < F.col("b.name")) \
+        & (F.col("b.n") >= F.col("a.n") * threshold) & (F.col("a.n") >= F.col("b.n") * threshold)
+    candidates = a.join(b, same_bucket).select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b")) \
+        .distinct()
+    ga = table.select(F.col("name").alias("name_a"), F.col("ids").alias("ia"))
+    gb = table.select(F.col("name").alias("name_b"), F.col("ids").alias("ib"))
+    common = F.size(F.array_intersect("ia", "ib"))
+    scored = candidates.join(ga, "name_a").join(gb, "name_b").select(
+        "name_a", "name_b", (common / (F.size("ia") + F.size("ib") - common)).alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold)
 
 
 def near_duplicate_school_names(spark: SparkSession, folder: str) -> DataFrame:

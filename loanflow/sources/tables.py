@@ -14,7 +14,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer partitions than the cluster has
+    cores (a table written as one large row group) over all cores.
+
+    Large tables already arrive in many partitions and pass unchanged, so
+    this adds a shuffle only where the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def loan_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,9 +28,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, round(v, digits))
+        return (2, float(f"{v:.{digits}g}"))
     if isinstance(v, Decimal):
-        return (2, round(float(v), digits))
+        return (2, float(f"{float(v):.{digits}g}"))
     if isinstance(v, bool):
         return (3, int(v))
     if isinstance(v, int):
@@ -48,13 +48,22 @@ def normalized(rows, digits=6):
     return sorted(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same(spark_df, folder: str, sql: str, digits: int = 6) -> int:
-    """Asserts equal column names and equal rows as multisets (floats rounded)."""
+def _close(x, y) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        if len(x) == 2 and x[0] == y[0] == 2 and isinstance(x[1], float):
+            return math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9)
+        return all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same(spark_df, folder: str, sql: str, digits: int = 12) -> int:
+    """Asserts equal column names and equal rows as multisets (floats to 12
+    significant digits, and within a relative 1e-9 of each other)."""
     cols, expected = duck_rows(folder, sql)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     a, b = normalized(got, digits), normalized(expected, digits)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
     return len(a)

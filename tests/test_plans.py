@@ -20,7 +20,8 @@ def test_state_metrics_prunes_and_pushes_down(spark, small_dir):
     assert "PushedFilters: [IsNotNull(state_code), Not(EqualTo(state_code,))]" in plan
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema:")][0]
     assert read.count(":") == 5  # "ReadSchema:" plus four columns
-    assert plan.count("+- Exchange") == 1
+    # One shuffle on the key; a round-robin exchange may spread a one-file input.
+    assert plan.count("Arguments: hashpartitioning") == 1
     assert "partial_sum" in plan
 
 
