@@ -34,7 +34,8 @@ _MODULES = {
                         "flatten_sheet_headers", "standardize_column_names", "sheet_layout_catalog",
                         "header_label_frequency", "parse_measure_cells", "normalize_identity_cells",
                         "number_rows_in_file_order", "reconcile_sheet_footer_totals", "union_workbooks_by_name",
-                        "clean_workbooks", "count_rows_by_stage"]),
+                        "clean_workbooks", "count_rows_by_stage", "award_period_state_totals",
+                        "cleaning_manifest"]),
     "streams": (streams, ["stream_messages_to_lake", "replay_topic_to_new_version", "archive_raw_messages",
                           "preview_raw_messages", "stream_messages_to_serving_table", "count_micro_batches",
                           "stream_running_state_totals", "stream_hourly_message_counts",

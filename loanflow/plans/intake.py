@@ -20,7 +20,7 @@ from ..operators.messages import classify_messages
 from ..operators.ordinals import with_ordinal
 from ..schema import RECORD_FIELDS, RECORD_SCHEMA
 from ..session import work_dir
-from ..sinks.files import read_csv, schema_manifest, write_csv, write_manifest
+from ..sinks.files import MANIFEST_SCHEMA, manifest_rows, read_csv, schema_manifest, write_csv, write_manifest
 from ..sources.tables import label_vocabulary, loan_messages, loan_records, sheet_rows, workbook_files
 
 
@@ -164,7 +164,7 @@ def union_workbooks_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_records(spark: SparkSession, files: DataFrame, grid: DataFrame, vocabulary: DataFrame,
-                    at: datetime | None = None) -> DataFrame:
+                    at: datetime | None = None, keep_source: bool = False) -> DataFrame:
     """The merged, cleaned table of one run: the 27-field records.
 
     Measures missing from a file's layout, blank or unreadable give 0; other
@@ -180,8 +180,9 @@ def cleaned_records(spark: SparkSession, files: DataFrame, grid: DataFrame, voca
     body = wb.body_rows(readable).select("file", "row_idx", "cells")
     fields = [f for f in RECORD_FIELDS if f not in ("processed_timestamp", "source_files_count")]
     aligned = wb.aligned_cells(body, maps, fields)
-    clean = wb.clean_cells(aligned.drop("file", "row_idx"))
-    return clean.select(*fields,
+    source = ["file", "row_idx"] if keep_source else []
+    clean = wb.clean_cells(aligned if keep_source else aligned.drop("file", "row_idx"))
+    return clean.select(*source, *fields,
                         F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz").alias("processed_timestamp"),
                         F.lit(counted).cast("int").alias("source_files_count"))
 
@@ -230,3 +231,41 @@ def count_rows_by_stage(spark: SparkSession, folder: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+# The reporting period a workbook's title rows name, such as
+# "Award Year 2021-2022, Quarter 1".
+AWARD_PERIOD = r"Award Year ([0-9]{4}-[0-9]{4}),? Quarter ([0-9])"
+
+
+def workbook_periods(grid: DataFrame) -> DataFrame:
+    """Per file: the award year and quarter found in its title rows (rows 0 to 3)."""
+    titles = grid.where(F.col("row_idx") < wb.HEADER_ROWS[0]).select(
+        "file", F.concat_ws(" ", "cells").alias("_text"))
+    found = titles.where(F.col("_text").rlike(AWARD_PERIOD)).select(
+        "file", F.regexp_extract("_text", AWARD_PERIOD, 1).alias("award_year"),
+        F.regexp_extract("_text", AWARD_PERIOD, 2).cast("int").alias("quarter"))
+    return found.groupBy("file").agg(F.min(F.struct("award_year", "quarter")).alias("_p")) \
+        .select("file", "_p.award_year", "_p.quarter")
+
+
+def award_period_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Originated dollars, records and schools per award period (from the
+    workbook titles) and state, over the cleaned records of readable workbooks."""
+    files, grid = workbook_files(spark, folder), sheet_rows(spark, folder)
+    records = cleaned_records(spark, files, grid, label_vocabulary(spark, folder), keep_source=True)
+    periods = workbook_periods(grid)
+    dated = records.join(periods, "file").where(F.col("state_code").isNotNull() & (F.col("state_code") != ""))
+    originated = sum(F.col(f"{p}_loans_originated_amount") for p in ("subsidized", "unsubsidized",
+                                                                       "parent_plus", "grad_plus"))
+    return dated.groupBy("award_year", "quarter", "state_code").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("ope_id").alias("schools"),
+        F.sum(originated).cast("bigint").alias("originated_amount"))
+
+
+def cleaning_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The schema manifest a cleaning run writes beside its CSV, as (position, name, type) rows."""
+    out = work_dir(spark, "cleaned")
+    job_clean_workbooks(spark, workbook_files(spark, folder), sheet_rows(spark, folder),
+                        label_vocabulary(spark, folder), out)
+    return manifest_rows(spark.read.schema(MANIFEST_SCHEMA).json(f"{out}/manifest"))

@@ -128,3 +128,24 @@ def test_stage_counts(spark, folder):
     assert got["counted_files"] == sum(1 for s in st.values() if s != "ignored")
     assert got["unreadable_files"] == sum(1 for s in st.values() if s in ("unreadable", "empty"))
     assert got["body_rows"] == sum(len(rules.body(g)) for g in readable.values())
+
+
+def test_award_periods_and_manifest(spark, small_dir):
+    import re
+    _, rows, _ = rules.load(small_dir)
+    readable, _, _, _ = rules.readable_grids(small_dir)
+    periods = {}
+    for path, grid in readable.items():
+        for i in range(4):
+            text = " ".join(c for c in (grid.get(i) or []) if c is not None)
+            m = re.search(r"Award Year ([0-9]{4}-[0-9]{4}),? Quarter ([0-9])", text)
+            if m:
+                periods.setdefault(path, (m.group(1), int(m.group(2))))
+    got = intake.award_period_state_totals(spark, small_dir).collect()
+    expected_records = sum(1 for p in periods for _, cells in rules.body(readable[p])
+                           if rules.norm(cells[2] if len(cells) > 2 else None))
+    assert sum(r.records for r in got) == expected_records
+    assert {(r.award_year, r.quarter) for r in got} <= set(periods.values())
+    manifest = intake.cleaning_manifest(spark, small_dir).orderBy("position").collect()
+    from loanflow.schema import RECORD_SCHEMA
+    assert [(r.name, r.type) for r in manifest] == [(f.name, f.dataType.simpleString()) for f in RECORD_SCHEMA.fields]
