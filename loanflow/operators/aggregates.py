@@ -80,3 +80,9 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     candidates = salted.withColumn("_r", F.row_number().over(w_sub)).where(F.col("_r") <= k).drop("_r", "_salt")
     w = Window.partitionBy(*group).orderBy(*order)
     return candidates.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def preview_rows(df: DataFrame, n: int = 10, order: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows for a look at the data; with ``order`` they are the
+    first by that order (a top-n), without it any ``n`` rows."""
+    return (df.orderBy(*order) if order else df).limit(n)

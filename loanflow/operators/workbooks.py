@@ -14,8 +14,11 @@ per-file map, which has one row per file.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.cells import collapse_space, normalize_text, pad_id, parse_number, strip_space
 from ..schema import IDENTITY_FIELDS, MEASURES, RECORD_FIELDS, measure_type
@@ -170,27 +173,68 @@ def aligned_cells(body: DataFrame, maps: DataFrame, names: list[str]) -> DataFra
     return joined.select("file", "row_idx", *cols)
 
 
-def clean_cells(aligned: DataFrame, fill=0) -> DataFrame:
-    """Cleans aligned text cells into typed record fields.
+# Column roles by lower-cased name: measure words, then text names.
+MEASURE_WORDS = ("amount", "count", "recipients", "disbursements", "loans")
+TEXT_NAMES = ("school_name", "state_code", "school_type")
+
 
-    ``ope_id``: a whole number's digits zero-padded to 8 (other text as is);
-    names, states and types: outer whitespace removed and upper case; zip as
-    given; measures by the lenient money rule with blanks and absent columns
-    as ``fill``.
+def clean_cells(aligned: DataFrame, fill=0) -> DataFrame:
+    """Cleans text cells by the role their column name gives them.
+
+    A text column whose lower-cased name contains a measure word is read by
+    the lenient money rule, blanks and absent columns as ``fill``; one
+    containing ``school_name``, ``state_code`` or ``school_type`` loses its
+    outer whitespace and is upper-cased; ``ope_id`` is zero-padded to 8 when
+    it is a whole number.  Known record measures are typed as stored; other
+    columns keep their values.
     """
     cols = []
-    for name in aligned.columns:
-        c = F.col(name)
-        if name == "ope_id":
+    for f in aligned.schema.fields:
+        name, c = f.name, F.col(f.name)
+        lowered = name.lower()
+        is_text = isinstance(f.dataType, T.StringType)
+        if lowered == "ope_id":
             cols.append(pad_id(c).alias(name))
-        elif name in ("school_name", "state_code", "school_type"):
+        elif is_text and any(w in lowered for w in MEASURE_WORDS):
+            value = parse_number(c, fill)
+            cols.append((value.try_cast(measure_type(name)) if name in MEASURES else value).alias(name))
+        elif is_text and any(t in lowered for t in TEXT_NAMES):
             cols.append(normalize_text(c).alias(name))
-        elif name in MEASURES:
-            cols.append(parse_number(c, fill).try_cast(measure_type(name)).alias(name))
         else:
             cols.append(c)
     return aligned.select(*cols)
 
 
+def add_batch_audit(df: DataFrame, source_files: int, at: datetime) -> DataFrame:
+    """Stamps every row with the run's time and its number of counted files."""
+    return df.withColumns({
+        "processed_timestamp": F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz"),
+        "source_files_count": F.lit(source_files).cast("int"),
+    })
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL aligned on column names: absent columns NULL, duplicates kept,
+    columns in first-seen order.  A column whose types differ between inputs
+    is made text first, so a number and a '$2' never meet in a cast."""
+    if not frames:
+        raise ValueError("nothing to union")
+    types: dict[str, set] = {}
+    order: list[str] = []
+    for df in frames:
+        for f in df.schema.fields:
+            if f.name not in types:
+                types[f.name] = set()
+                order.append(f.name)
+            types[f.name].add(f.dataType.simpleString())
+    mixed = {n for n, t in types.items() if len(t) > 1}
+    fixed = [df.select(*[F.col(c).cast("string").alias(c) if c in mixed else F.col(c) for c in df.columns])
+             for df in frames]
+    out = fixed[0]
+    for df in fixed[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out.select(*order)
+
+
 RECORD_TEXT_FIELDS = [f for f in RECORD_FIELDS if f not in ("processed_timestamp", "source_files_count")]
 ID_FIELDS = list(IDENTITY_FIELDS)

@@ -182,9 +182,7 @@ def cleaned_records(spark: SparkSession, files: DataFrame, grid: DataFrame, voca
     aligned = wb.aligned_cells(body, maps, fields)
     source = ["file", "row_idx"] if keep_source else []
     clean = wb.clean_cells(aligned if keep_source else aligned.drop("file", "row_idx"))
-    return clean.select(*source, *fields,
-                        F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz").alias("processed_timestamp"),
-                        F.lit(counted).cast("int").alias("source_files_count"))
+    return wb.add_batch_audit(clean.select(*source, *fields), counted, at)
 
 
 def job_clean_workbooks(spark: SparkSession, files: DataFrame, grid: DataFrame, vocabulary: DataFrame,
