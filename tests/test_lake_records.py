@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanflow.plans import sql_text
-from loanflow.plans.lake import quality, records
+from loanflow.plans.lake import quality, records, sketches
 from loanflow.sources.tables import loan_records
 
 from .compare import assert_same
@@ -23,6 +23,7 @@ JOBS = {
     "upsert_school_snapshot": records.upsert_school_snapshot,
     "lake_version_diff": records.lake_version_diff,
     "reload_serving_table": records.reload_serving_table,
+    "heavy_hitter_states": sketches.heavy_hitter_states,
 }
 
 
