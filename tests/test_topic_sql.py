@@ -9,7 +9,8 @@ from .conftest import table_folders
 
 
 @pytest.mark.parametrize("folder", table_folders())
-@pytest.mark.parametrize("name", ["partition_offset_gaps", "late_messages"])
+@pytest.mark.parametrize("name", ["partition_offset_gaps", "late_messages", "quarantine_bad_messages",
+                                  "message_size_profile", "messages_per_hour", "duplicate_payloads"])
 def test_matches_duckdb(spark, folder, name):
     assert_same(getattr(topic, name)(spark, folder), folder, sql_text("loanflow.plans", name))
 
@@ -27,3 +28,28 @@ def test_late_messages_across_partitions(spark):
             assert got[(p, o)] == best
             v = (o * 7919) % 1000
             best = v if best is None else max(best, v)
+
+
+def test_duplicates_on_repeated_exports(spark, tmp_path):
+    """A small topic, made up for the test, where exports are published again."""
+    from datetime import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    payloads = [b'[{"state_code":"AL"},{"state_code":"MA"}]', b'{"state_code":"AL"}', b"oops", None,
+                b'[{"state_code":"AL"},{"state_code":"MA"}]', b"oops", b'{"state_code":"AL"}',
+                b'[{"state_code":"AL"},{"state_code":"MA"}]', b"[]", b"[]"]
+    n = len(payloads)
+    table = pa.table({
+        "topic": ["loan_volumes"] * n, "partition": pa.array([i % 2 for i in range(n)], pa.int32()),
+        "offset": pa.array([i // 2 for i in range(n)], pa.int64()),
+        "timestamp": [datetime(2024, 1, 1, i % 3) for i in range(n)],
+        "timestamp_type": pa.array([0] * n, pa.int32()), "key": pa.array([None] * n, pa.binary()),
+        "value": pa.array(payloads, pa.binary())})
+    pq.write_table(table, tmp_path / "loan_messages.parquet")
+    folder = str(tmp_path)
+    for name in ("duplicate_payloads", "message_size_profile", "messages_per_hour", "quarantine_bad_messages"):
+        assert_same(getattr(topic, name)(spark, folder), folder, sql_text("loanflow.plans", name))
+    got = sorted((r.first_partition, r.first_offset, r.copies, r.records)
+                 for r in topic.duplicate_payloads(spark, folder).collect())
+    assert got == [(0, 0, 3, 2), (0, 1, 2, None), (0, 3, 2, 1), (0, 4, 2, 0)]
