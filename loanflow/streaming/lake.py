@@ -66,9 +66,16 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Appends a stream to Parquet files at ``path`` with exactly-once commits."""
+                 available_now: bool = True, interval: str | None = None,
+                 partition_by: list[str] | None = None) -> StreamingQuery:
+    """Appends a stream to Parquet files at ``path`` with exactly-once commits.
+
+    ``partition_by`` lays the files out by column values (for example a
+    processing day), so that readers filtering on them skip whole folders.
+    """
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, interval).start(path)
