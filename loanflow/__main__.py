@@ -4,7 +4,7 @@
     python -m loanflow run state_loan_totals /data/tables [--out /data/results/state_totals] [--rows 20]
 
 Without ``--out`` the first rows are shown; with it the whole result is
-written as Parquet.  The session reads its master and ``spark.checkpoint.dir``
+written as Parquet to a folder that must not exist yet.  The session reads its master and ``spark.checkpoint.dir``
 from the usual Spark configuration (spark-submit, ``SPARK_CONF_DIR``).
 """
 
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, app_name=f"loanflow-{args.job}")
     result = JOBS[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
 

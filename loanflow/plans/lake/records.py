@@ -114,8 +114,7 @@ def lake_version_diff(spark: SparkSession, folder: str, cutoff: str = "2025-01-0
 def reload_serving_table(spark: SparkSession, folder: str, table: str = "loan_records_serving") -> DataFrame:
     """Drops and reloads the SQL serving table from the lake; returns its rows read back."""
     lake = loan_records(spark, folder).select(*FIELDS)
-    location = work_dir(spark, "serving") + "/" + table
-    replace_table(lake, table, location)
+    replace_table(lake, table, work_dir(spark, "serving") + "/" + table)
     return spark.table(table)
 
 

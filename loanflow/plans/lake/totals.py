@@ -16,7 +16,7 @@ from ...operators.aggregates import (filter_non_blank, programs_long, rank_rows,
                                      top_k_per_group)
 from ...schema import FLAGSHIP_PROGRAMS, METRIC_NAMES, PROGRAMS
 from ...session import work_dir
-from ...sinks.files import overwrite_parquet
+from ...sinks.files import write_new_version
 from ...sources.tables import loan_records
 
 ORIGINATED = [f"{p}_loans_originated_amount" for p in PROGRAMS]
@@ -39,11 +39,13 @@ def rank_state_totals(metrics: DataFrame, key: str = "state_code") -> DataFrame:
         .select(key, *[f"total_{p}" for p in FLAGSHIP_PROGRAMS], "total", F.col("rank").cast("int"))
 
 
-def job_state_metrics(lake: DataFrame, metrics_path: str) -> DataFrame:
-    """The daily metrics job: recompute the state totals in full, replace the
-    stored table with them, and return the ranked totals read back from it."""
-    overwrite_parquet(state_metrics(lake), metrics_path)
-    return rank_state_totals(lake.sparkSession.read.parquet(metrics_path))
+def job_state_metrics(lake: DataFrame, metrics_root: str) -> DataFrame:
+    """The daily metrics job: recompute the state totals in full, store them as
+    the metrics table's new current version, and return the ranked totals read
+    back from it."""
+    spark = lake.sparkSession
+    path = write_new_version(state_metrics(lake), metrics_root)
+    return rank_state_totals(spark.read.parquet(path))
 
 
 def state_loan_totals(spark: SparkSession, folder: str) -> DataFrame:

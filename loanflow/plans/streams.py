@@ -99,7 +99,7 @@ def stream_hourly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and records per hour of producer time, late messages included."""
     root = work_dir(spark, "hourly")
     run_until_caught_up(state.start_hourly_counts(_topic(spark, folder), f"{root}/counts", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/counts")
+    return state.read_latest_batch(spark, f"{root}/counts")
 
 
 def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:

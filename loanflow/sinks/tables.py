@@ -7,17 +7,23 @@ external database (PostgreSQL in production) when a URL is given.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 
 
-def replace_table(df: DataFrame, table: str, location: str) -> int:
-    """Drops and recreates ``table`` at ``location`` with ``df``'s rows and schema.
+def replace_table(df: DataFrame, table: str, root: str) -> int:
+    """Drops ``table`` and recreates it, with ``df``'s rows and schema, in a new
+    folder under ``root``.
 
-    Returns the row count read back from the new table.
+    The table is external, so dropping it removes only its definition; the
+    new definition points at the new folder.  Returns the row count read back.
     """
     spark = df.sparkSession
+    location = f"{root}/version={datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.mode("overwrite").option("path", location).saveAsTable(table)
+    df.write.mode("errorifexists").option("path", location).saveAsTable(table)
     return spark.table(table).count()
 
 

@@ -21,14 +21,22 @@ from ..schema import FLAGSHIP_PROGRAMS, RECORD_FIELDS
 
 
 def _snapshot_writer(path: str):
-    """``foreachBatch`` that replaces a snapshot table with a complete-mode result."""
+    """``foreachBatch`` that stores each complete-mode result as the batch's own
+    version (``batch_id={id}``); a replayed batch rewrites only its own version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
+def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The version written by the last micro-batch."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("batch_id")).collect()[0][0]
+    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+
+
 def start_running_state_totals(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Keeps the flagship state totals current as messages arrive.
 
@@ -43,7 +51,7 @@ def start_running_state_totals(messages: DataFrame, out: str, checkpoint: str) -
 
 
 def read_running_totals(spark: SparkSession, out: str) -> DataFrame:
-    totals = spark.read.parquet(out)
+    totals = read_latest_batch(spark, out)
     return totals.withColumn("total", row_total([f"total_{p}" for p in FLAGSHIP_PROGRAMS]))
 
 
