@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.cells import collapse_space, normalize_text, pad_id, parse_number, strip_space
-from ..schema import IDENTITY_FIELDS, MEASURES, RECORD_FIELDS, measure_type
+from ..schema import MEASURES, measure_type
 
 XLS_SUFFIX = ".xls"
 HEADER_ROWS = (4, 5)
@@ -234,7 +234,3 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     for df in fixed[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out.select(*order)
-
-
-RECORD_TEXT_FIELDS = [f for f in RECORD_FIELDS if f not in ("processed_timestamp", "source_files_count")]
-ID_FIELDS = list(IDENTITY_FIELDS)

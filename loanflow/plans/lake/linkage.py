@@ -31,24 +31,31 @@ def school_identities(lake: DataFrame) -> DataFrame:
         F.substring("zip_code", 1, 5).alias("zip5"), normalize_text("state_code").alias("state")).distinct()
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``(node, component)``: the smallest node id reachable through shared keys.
 
     ``edges`` holds one row per (node, key), with ``node`` a comparable id.
+    Each round spreads the smallest label across every key, then lets each
+    node take its label's own label (pointer jumping), which halves the
+    remaining distance along a chain.  Rounds continue until no label
+    changes; labels only decrease, so this always ends, after a number of
+    rounds that grows with the log of the longest chain.
     """
     labels = cut_lineage(edges.select(node).distinct().withColumn("label", F.col(node)))
     edges = cut_lineage(edges.select(node, key).distinct())
-    for _ in range(max_rounds):
+    while True:
         key_labels = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("_kl"))
         proposed = edges.join(key_labels, key).groupBy(node).agg(F.min("_kl").alias("_new"))
-        updated = labels.join(proposed, node, "left").select(
+        spread = labels.join(proposed, node, "left").select(
             node, F.least(F.col("label"), F.coalesce("_new", "label")).alias("_label"), F.col("label").alias("_old"))
-        updated = cut_lineage(updated.withColumnRenamed("_label", "label"))
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+        parents = spread.select(F.col(node).alias("_parent"), F.col("_label").alias("_grand"))
+        jumped = spread.join(parents, spread["_label"] == parents["_parent"], "left").select(
+            node, F.least(F.col("_label"), F.coalesce("_grand", "_label")).alias("label"), "_old")
+        jumped = cut_lineage(jumped)
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def school_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:

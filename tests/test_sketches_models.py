@@ -188,3 +188,12 @@ def test_clusters_and_anomaly_scores_cover_inputs(spark, small_dir):
 
 def test_identities_match_intake_rules_module():
     assert intake_rules.snake("Number of Loans") == "number_loans"
+
+
+def test_components_on_a_long_chain(spark):
+    from loanflow.plans.lake.linkage import connected_components
+    n = 300
+    edges = [(i, f"k{i}") for i in range(n)] + [(i + 1, f"k{i}") for i in range(n - 1)] + [(n + 5, "lonely")]
+    df = spark.createDataFrame(edges, "node long, key string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert all(got[i] == 0 for i in range(n)) and got[n + 5] == n + 5
