@@ -16,7 +16,7 @@ _MODULES = {
                              "national_program_totals", "school_type_totals_by_state", "school_totals",
                              "top_schools_per_state", "state_share_of_national",
                              "average_loan_size_by_program_state", "disbursement_gap_by_state",
-                             "state_outlier_schools"]),
+                             "state_outlier_schools", "state_program_rollup"]),
     "lake quality": (quality, ["column_quality_profile", "invalid_record_quarantine", "state_code_variants",
                                "school_name_variants", "ingestion_lag_by_day", "loan_amount_histogram"]),
     "lake records": (records, ["loan_amount_percentiles_by_program", "duplicate_lake_records",

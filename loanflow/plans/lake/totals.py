@@ -177,3 +177,21 @@ def state_outlier_schools(spark: SparkSession, folder: str, threshold: float = 3
     scored = per_school.join(stats, "state_code").where(F.col("_dev") > 0) \
         .withColumn("z", (F.col("avg_loan") - F.col("_mean")) / F.col("_dev"))
     return scored.where(F.abs(F.col("z")) > threshold).select("state_code", "ope_id", "avg_loan", "z")
+
+
+def state_program_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Originated dollars and records per state and program, with a subtotal per
+    state and one national line (grouping sets via ``rollup``).
+
+    ``level`` names the line: ``state_program``, ``state`` or ``national``;
+    the rolled-up column is NULL.  Each level is one partial aggregate of the
+    same scan, not a separate pass.
+    """
+    lake = _by_state(loan_records(spark, folder))
+    long = programs_long(lake, ["state_code"], metrics=["loans_originated_amount"])
+    level = F.when(F.grouping("state_code") == 1, "national").when(F.grouping("program") == 1, "state") \
+        .otherwise("state_program")
+    return long.rollup("state_code", "program").agg(
+        F.count(F.col("loans_originated_amount")).alias("records"),
+        F.sum("loans_originated_amount").cast("bigint").alias("originated_amount"),
+        level.alias("level"))
