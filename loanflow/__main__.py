@@ -4,8 +4,9 @@
     python -m loanflow run state_loan_totals /data/tables [--out /data/results/state_totals] [--rows 20]
 
 Without ``--out`` the first rows are shown; with it the whole result is
-written as Parquet to a folder that must not exist yet.  The session reads its master and ``spark.checkpoint.dir``
-from the usual Spark configuration (spark-submit, ``SPARK_CONF_DIR``).
+written as Parquet to a folder that must not exist yet.  The session reads
+its master and ``spark.checkpoint.dir`` from the usual Spark configuration
+(spark-submit, ``SPARK_CONF_DIR``).
 """
 
 from __future__ import annotations
