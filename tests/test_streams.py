@@ -131,3 +131,37 @@ def test_full_flow_equals_direct_totals(spark, folder):
     cleaned = intake.clean_workbooks(spark, folder).withColumn("state_code", normalize_text("state_code"))
     expected = rank_state_totals(state_metrics(filter_non_blank(cleaned, "state_code")))
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+def _two_phase_topic(spark, folder, root):
+    msgs = loan_messages(spark, folder)
+    cut = msgs.agg(F.median("offset")).collect()[0][0]
+    append_to_topic_folder(msgs.where(F.col("offset") < cut), f"{root}/topic")
+    return msgs.where(F.col("offset") >= cut)
+
+
+def test_stateful_streams_keep_state_across_restarts(spark, folder):
+    root = work_dir(spark, "test-restart")
+    rest = _two_phase_topic(spark, folder, root)
+    runs = {
+        "totals": lambda: state.start_running_state_totals(topic_stream(spark, f"{root}/topic"),
+                                                           f"{root}/totals", f"{root}/ck-totals"),
+        "dedupe": lambda: state.start_record_dedupe(topic_stream(spark, f"{root}/topic"),
+                                                    f"{root}/dedupe", f"{root}/ck-dedupe"),
+        "hourly": lambda: state.start_hourly_counts(topic_stream(spark, f"{root}/topic"),
+                                                    f"{root}/hourly", f"{root}/ck-hourly"),
+    }
+    for start in runs.values():
+        start().awaitTermination()
+    append_to_topic_folder(rest, f"{root}/topic")
+    for start in runs.values():
+        start().awaitTermination()
+    totals = state.read_running_totals(spark, f"{root}/totals")
+    expected = streams.stream_running_state_totals(spark, folder)
+    assert _rows(totals, expected.columns) == _rows(expected, expected.columns)
+    deduped = state.read_deduped(spark, f"{root}/dedupe")
+    expected = streams.stream_dedupe_records(spark, folder)
+    assert _rows(deduped, expected.columns) == _rows(expected, expected.columns)
+    hourly = state.read_latest_batch(spark, f"{root}/hourly")
+    expected = streams.stream_hourly_message_counts(spark, folder)
+    assert _rows(hourly, expected.columns) == _rows(expected, expected.columns)
