@@ -3,7 +3,7 @@
 import pytest
 
 from loanflow.plans import sql_text
-from loanflow.plans.lake import totals
+from loanflow.plans.lake import linkage, totals
 
 from .compare import assert_same
 from .conftest import table_folders
@@ -21,3 +21,9 @@ NAMES = [
 def test_matches_duckdb(spark, folder, name):
     df = getattr(totals, name)(spark, folder)
     assert_same(df, folder, sql_text("loanflow.plans.lake", name))
+
+
+@pytest.mark.parametrize("folder", table_folders())
+def test_entities_match_duckdb(spark, folder):
+    df = linkage.school_entity_resolution(spark, folder)
+    assert_same(df, folder, sql_text("loanflow.plans.lake", "school_entity_resolution"))
