@@ -60,3 +60,28 @@ def test_role_cleaner_and_union(spark):
     cleaned = {(r[0], r[1], int(r[2]), int(r[3])) for r in wb.clean_cells(u).collect()}
     # "county" contains "count", so the name rule reads it as a measure too.
     assert cleaned == {("00000012", "MA", 1000, 0), (None, None, 0, 7)}
+
+
+def test_naming_rules_on_made_up_labels(spark, small_dir):
+    """Header labels made up for the test, one per naming rule."""
+    labels = ["OPE ID", "State", "STATE", "FFEL SUBSIDIZED $ of Loans Originated", "FFEL PARENT PLUS_Recipients",
+              "DIRECT GRAD PLUS.# of Disbursements", "Number of Loans", "Loans, number of", "# of Loans",
+              "OTHER # of Disbursements", "OTHER $ of Disbursements", None, "---"]
+    headers = spark.createDataFrame([("f", i, label, len(labels)) for i, label in enumerate(labels)],
+                                    "file string, position int, label string, width int")
+    named = {r.position: r.name for r in wb.standard_names(headers, label_vocabulary(spark, small_dir)).collect()}
+    assert [named[i] for i in range(len(labels))] == [
+        "ope_id", "state_code", "state", "subsidized_loans_originated_amount", "parent_plus_recipients",
+        "direct_grad_plus_disbursements_count", "number_loans", "loans_count", "of_loans", "other_disbursements",
+        "other_disbursements_2", "col_11", "col_12"]
+
+
+def test_header_flattening_fills_merged_cells(spark):
+    """Two header rows made up for the test: merged program cells and a label with a line break."""
+    grid = spark.createDataFrame([
+        ("f", 4, [None, None, "FFEL SUBSIDIZED", None, " DIRECT\nGRAD PLUS "], None),
+        ("f", 5, ["OPE ID", "School", "Recipients", "# of Loans\tOriginated", None], None),
+    ], "file string, row_idx long, cells array<string>, error string")
+    got = {r.position: r.label for r in wb.flat_headers(grid).collect()}
+    assert got == {0: "OPE ID", 1: "School", 2: "FFEL SUBSIDIZED Recipients",
+                   3: "FFEL SUBSIDIZED # of Loans Originated", 4: "DIRECT GRAD PLUS # of Loans Originated"}
