@@ -41,3 +41,39 @@ def test_id_padding(spark, values):
 def test_text_normalization(spark, values):
     got = _spark_values(spark, values, normalize_text(F.col("v")).alias("x"))
     assert got == [intake_rules.norm(v) for v in values]
+
+
+NUMBER = st.one_of(st.none(), st.integers(-10**6, 10**9), st.integers(-10**6, 10**6).map(float),
+                   st.integers(0, 10**6).map(lambda n: n + 0.5), st.just(float("nan")),
+                   st.integers(0, 99999).map(str))
+TEXT = st.one_of(st.none(), st.text(alphabet=st.sampled_from("ab CDé\t"), max_size=6))
+STAMP = st.one_of(st.none(), st.sampled_from(["2024-01-01 00:00:00.123456", "2025-08-08 16:33:29.780093.154852",
+                                             "2024-02-03T04:05:06", "not a time"]))
+RECORD = st.fixed_dictionaries({}, optional={
+    "ope_id": NUMBER, "nan_ope_id": NUMBER, "school_name": TEXT, "nan_state": TEXT, "state_code": TEXT,
+    "zip_code": NUMBER, "nan_zip_code": NUMBER, "subsidized_recipients": NUMBER,
+    "grad_plus_loans_originated_amount": NUMBER, "processed_timestamp": STAMP, "source_files_count": NUMBER,
+    "direct_subsidized_recipients": NUMBER})
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(RECORD, max_size=4), min_size=1, max_size=30))
+def test_payload_parse_matches_plain_rules(spark, messages):
+    """Messages made up by the generator: arrays of records with mixed value shapes."""
+    import json
+
+    from loanflow.operators.messages import classify_messages, explode_records
+    from loanflow.schema import MESSAGE_SCHEMA, RECORD_FIELDS
+
+    from . import payload_rules
+    payloads = [json.dumps(m).encode() for m in messages]
+    rows = [("t", 0, i, None, 0, None, p) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = sorted(tuple(r) for r in explode_records(classify_messages(df)).collect())
+    expected = []
+    for i, p in enumerate(payloads):
+        _, recs = payload_rules.status(p)
+        for j, rec in enumerate(recs):
+            typed = payload_rules.typed(rec)
+            expected.append((0, i, j, *[typed[f] for f in RECORD_FIELDS]))
+    assert got == sorted(expected)
