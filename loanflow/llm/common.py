@@ -94,7 +94,6 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def fold_of(doc_id: Column | str, folds: int) -> Column:
-    """The document's fold: CRC-32 of its id written as text, modulo ``folds``."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds \
-        if isinstance(doc_id, str) else F.crc32(doc_id.cast("string").cast("binary")) % folds
+def fold_of(column: str, folds: int) -> Column:
+    """The row's fold: CRC-32 of the id written as text, modulo ``folds``."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds

@@ -209,7 +209,8 @@ def _verify(percent: int):
 
 def _tree_links(space: Workspace, docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Verified links ``(a, b)`` within the candidate groups ``(doc_id, group)``."""
-    texts = candidates.join(docs, "doc_id").select("group", "doc_id", "text")
+    # Texts move to the candidates' hash table by doc_id, whatever the number of candidates.
+    texts = docs.join(candidates.hint("shuffle_hash"), "doc_id").select("group", "doc_id", "text")
     boxes = [f"c{i}" for i in range(BOX_GROUPS)]
     schema = "group long, doc_id long, n int, shingles binary, " + ", ".join(f"{c} int" for c in boxes)
     points = space.save(texts.mapInArrow(_points(words), schema), "points")
