@@ -148,7 +148,7 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "open"])
 
 
-def _connect(pairs: DataFrame) -> DataFrame:
+def connect(pairs: DataFrame) -> DataFrame:
     """``(node, component)`` of the graph with the edges ``(a, b)``."""
     both = pairs.select(F.explode(F.array(F.struct(F.col("b").alias("node"), F.col("a").alias("key")),
                                           F.struct(F.col("a").alias("node"), F.col("a").alias("key")))).alias("e"))
@@ -255,7 +255,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         borders = runs.where("open is not null").select("open", "b")
         across = borders.join(borders.groupBy("open").agg(F.min("b").alias("a")), "open").where("a != b")
         shared = runs.where("open is null").select("a", "b").unionByName(across.select("a", "b")).distinct()
-        groups = _connect(shared).withColumnsRenamed({"node": "doc_id", "component": "group"})
+        groups = connect(shared).withColumnsRenamed({"node": "doc_id", "component": "group"})
         members = space.save(groups.join(profile.select("doc_id", "content"), "doc_id"), "members")
         # Equal sets link; one of each goes on.
         distinct = space.save(members.groupBy("group", "content").agg(F.min("doc_id").alias("a")), "distinct")
@@ -263,7 +263,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         several = distinct.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         candidates = distinct.join(several, "group").select("group", F.col("a").alias("doc_id"))
         links = space.save(_tree_links(space, docs, candidates, words, percent).unionByName(copies), "links")
-        components = _connect(links).withColumnRenamed("node", "doc_id")
+        components = connect(links).withColumnRenamed("node", "doc_id")
         return space.save(profile.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "result", keep=True)
 
