@@ -268,6 +268,13 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "result", keep=True)
 
 
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the document of smallest doc_id from each group of near copies, with all columns."""
+    groups = near_copy_groups(docs, words, percent)
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(copies, F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word shingles are at least 90 % the same."""
     return near_copy_groups(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=90)

@@ -152,37 +152,54 @@ def _fit(counts: dict[int, int]):
 _models: dict[int, tuple] = {}
 
 
-def _score(model: bytes):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(model)
-        if key not in _models:  # a worker keeps the words it has compressed from task to task
-            dictionaries, line = pickle.loads(model)
-            _models.clear()
-            _models[key] = Differences(dictionaries), line
-        difference, line = _models[key]
-        for part in slices(batches):
-            found = np.array([margins(t, difference) for t in text_bytes(part.column(1))])
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(probability(found, line))],
-                                             ["doc_id", "score"])
-    return run
+def probabilities(model: bytes, texts: list[bytes]) -> np.ndarray:
+    key = hash(model)
+    if key not in _models:  # a worker keeps the words it has compressed from task to task
+        dictionaries, line = pickle.loads(model)
+        _models.clear()
+        _models[key] = Differences(dictionaries), line
+    difference, line = _models[key]
+    return probability(np.array([margins(t, difference) for t in texts]), line)
+
+
+def fit_model(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> bytes:
+    """Dictionaries and thresholds, learned from a bounded sample of ``labels`` outside the held-out fold."""
+    sample, counts = labelled_sample(docs, labels, label)
+    return fit_once(sample, _fit(counts))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic", threshold: float = 0.5) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``score`` is the probability that ``label`` is 1, learned from a bounded
-    sample of ``labels`` outside the held-out fold.  Null and empty texts have
+    ``score`` is the probability that ``label`` is 1.  Null and empty texts have
     no windows and get the score of a text without any difference; without
     labels of both classes, every text gets the labels' share.  Other columns
     are ignored.
     """
-    sample, counts = labelled_sample(docs, labels, label)
-    model = fit_once(sample, _fit(counts))
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_score(model), "doc_id long, score double")
+    model = fit_model(docs, labels, label)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(probabilities(model, text_bytes(part.column(1))))], ["doc_id", "score"])
+
+    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
     return scored.select("doc_id", (fold_of("doc_id", FOLDS) == 0).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, label: str = "toxic", threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` scored below ``threshold``, with all their columns."""
+    model = fit_model(docs, labels, label)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield part.filter(pa.array(probabilities(model, text_bytes(part.column(at))) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents."""
     return toxicity_scores(spark.read.parquet(f"{folder}/documents.parquet"),
