@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -42,12 +43,21 @@ class Workspace:
     def __enter__(self) -> Workspace:
         return self
 
-    def __exit__(self, *_) -> None:
+    def drop(self, *names: str) -> None:
+        """Deletes tables made here, and lets Spark remove the shuffle files that only they needed."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for made in self._made:
-            path = jvm.org.apache.hadoop.fs.Path(made)
-            path.getFileSystem(conf).delete(path, True)
+        for path in [f"{self.root}/{name}" for name in names]:
+            if path in self._made:
+                self._made.remove(path)
+                made = jvm.org.apache.hadoop.fs.Path(path)
+                made.getFileSystem(conf).delete(made, True)
+        # Spark removes a shuffle's files once the driver's JVM has collected the plan that wrote them.
+        gc.collect()
+        jvm.System.gc()
+
+    def __exit__(self, *_) -> None:
+        self.drop(*[path.removeprefix(f"{self.root}/") for path in self._made])
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

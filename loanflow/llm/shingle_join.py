@@ -252,11 +252,13 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         runs = space.save(keyed.repartitionByRange(parts, "key", "doc_id").sortWithinPartitions("key", "doc_id")
                           .mapInArrow(_runs, "a long, b long, open long"), "runs")
+        sizes = space.save(profile.drop("signatures"), "sizes")
+        space.drop("profile")
         borders = runs.where("open is not null").select("open", "b")
         across = borders.join(borders.groupBy("open").agg(F.min("b").alias("a")), "open").where("a != b")
         shared = runs.where("open is null").select("a", "b").unionByName(across.select("a", "b")).distinct()
         groups = connect(shared).withColumnsRenamed({"node": "doc_id", "component": "group"})
-        members = space.save(groups.join(profile.select("doc_id", "content"), "doc_id"), "members")
+        members = space.save(groups.join(sizes.select("doc_id", "content"), "doc_id"), "members")
         # Equal sets link; one of each goes on.
         distinct = space.save(members.groupBy("group", "content").agg(F.min("doc_id").alias("a")), "distinct")
         copies = members.join(distinct, ["group", "content"]).select("a", F.col("doc_id").alias("b")).where("a != b")
@@ -264,7 +266,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         candidates = distinct.join(several, "group").select("group", F.col("a").alias("doc_id"))
         links = space.save(_tree_links(space, docs, candidates, words, percent).unionByName(copies), "links")
         components = connect(links).withColumnRenamed("node", "doc_id")
-        return space.save(profile.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
+        return space.save(sizes.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "result", keep=True)
 
 
