@@ -6,9 +6,9 @@ reaches a threshold.  Three steps find all links without comparing all pairs:
 1. *Signatures.*  Sets that similar differ in at most ``d`` shingles, where
    ``d`` follows from their sizes.  Each set is split by hash into more than
    ``d`` groups, so at least one group is the same in both.  A document's
-   signatures are the contents of its ``d + 1`` fullest groups; documents
-   without a common signature can't link.  Which groups are left out is decided
-   by their contents alone, so both documents leave out the same ones.
+   signatures are the contents of its ``d + 1`` most telling groups; documents
+   without a signature in common can't link.  Which groups are left out is
+   decided by their contents alone, so both documents leave out the same ones.
 2. *Count-vector R-tree.*  Within a set of documents that signatures connect,
    shingles are hashed into groups again and the group counts are a point.
    Points in sorted order fill leaves with bounding boxes.  The sum of
@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,9 @@ BOX_GROUPS = 16
 MIN_LEAF = 64
 MAX_LEAF = 2048
 SPARE_GROUPS = 0.35
+#: One document in so many shows which shingles are common, and at most so many of those are sent to every task.
+COMMON_SAMPLE = 20
+COMMON_SHINGLES = 200_000
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -68,17 +72,20 @@ def size_classes(largest: int, ratio: float = 1.5) -> list[int]:
 _CLASSES = size_classes(1 << 40)
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Signatures of one set, at least one of which any linked set shares.
 
     A set has signatures in its own size class and in those of larger sets
-    that may link with it.
+    that may link with it.  Groups with the fewest shingles outside ``common``
+    are left out first, so that a passage in many texts makes no signatures.
     """
     n = len(shingles)
     if not n:
         return shingles
     found = []
     contents = mix(shingles)
+    rare = (common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles).astype(np.int64) \
+        if len(common) else np.ones(n, np.int64)
     own = bisect_right(_CLASSES, n) - 1
     for c in range(own, bisect_right(_CLASSES, 100 * n // percent)):
         differing = (100 - percent) * 2 * (_CLASSES[c + 1] - 1) // (100 + percent)
@@ -92,7 +99,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         empty = groups - len(starts)
         keys = mix(content + mix(group[starts] + _U(c << 40)))
         if empty < spare:
-            order = np.lexsort((keys, counts))
+            order = np.lexsort((keys, counts, np.add.reduceat(rare, starts)))
             keys = keys[order[spare - empty:]]
         elif empty > spare:
             # Rare, in tiny sets: empty groups count among the signatures.
@@ -103,7 +110,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _profile(words: int, percent: int):
+def _profile(words: int, percent: int, common: Broadcast):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sizes, prints, keys = [], [], []
@@ -111,7 +118,7 @@ def _profile(words: int, percent: int):
                 s = shingle_set(text, words)
                 sizes.append(len(s))
                 prints.append(np.array([s.sum(dtype=np.uint64), mix(s ^ _U(1)).sum(dtype=np.uint64)]).tobytes())
-                keys.append(signatures(s, percent).view(np.int64))
+                keys.append(signatures(s, percent, common.value).view(np.int64))
             offsets = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
@@ -120,6 +127,23 @@ def _profile(words: int, percent: int):
     return run
 
 
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Shingles of several documents in a sample, the most frequent first to be taken; sorted.
+
+    They only steer which signatures are used: links don't depend on them.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            sets = [shingle_set(t, words) for t in text_bytes(part.column(0))]
+            keys, n = np.unique(np.concatenate(sets), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SAMPLE)) == 0).select("text")
+    counts = sample.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 3")
+    top = counts.orderBy(F.desc("n"), "key").limit(COMMON_SHINGLES).toArrow()
+    return np.sort(top["key"].to_numpy().view(np.uint64))
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties each row to the first of its run of equal signatures in this partition.
 
@@ -244,9 +268,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     nothing.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
     with Workspace(docs.sparkSession, "near-copies") as space:
         profile = space.save(docs.mapInArrow(
-            _profile(words, percent),
+            _profile(words, percent, common),
             "doc_id long, n_shingles long, content binary, signatures array<long>"), "profile")
         keyed = profile.where("doc_id is not null").select(F.explode("signatures").alias("key"), "doc_id")
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
