@@ -173,10 +173,14 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def connect(pairs: DataFrame) -> DataFrame:
-    """``(node, component)`` of the graph with the edges ``(a, b)``."""
-    both = pairs.select(F.explode(F.array(F.struct(F.col("b").alias("node"), F.col("a").alias("key")),
-                                          F.struct(F.col("a").alias("node"), F.col("a").alias("key")))).alias("e"))
-    return connected_components(both.select("e.node", "e.key"))
+    """``(node, component)`` of the graph with the edges ``(a, b)``.
+
+    First each node ties its neighbours to the smallest of them.  Members of a
+    large group have many neighbours in common, so few distinct edges are left.
+    """
+    stars = pairs.groupBy("b").agg(F.min("a").alias("key"), F.collect_set("a").alias("near")).select(
+        F.explode(F.array_union("near", F.array("b"))).alias("node"), "key").distinct()
+    return connected_components(stars)
 
 
 def _points(words: int):
@@ -299,7 +303,8 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     """``docs`` with only the document of smallest doc_id from each group of near copies, with all columns."""
     groups = near_copy_groups(docs, words, percent)
     copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+    # Hashing the copies spares a sort of whole texts.
+    return docs.join(copies.hint("shuffle_hash"), F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
