@@ -54,14 +54,16 @@ def spelled(grams: Iterable[bytes]) -> bytes:
 def unlike(documents: list[set[bytes]]) -> list[int]:
     """Positions of documents that are not near copies of earlier ones.
 
-    A near copy shares one of three bands, each of four minima over the hashes of the long words.
+    A near copy shares one of three bands, each of eight minima over the hashes
+    of the long words, or of all words if few are long.
     """
     seen: set[tuple[int, ...]] = set()
     kept = []
     for i, words in enumerate(documents):
-        hashes = word_hashes([w for w in words if len(w) >= 8] or list(words))
+        long = [w for w in words if len(w) >= 8]
+        hashes = word_hashes(long if len(long) >= 8 else list(words))
         if len(hashes):
-            bands = {tuple(int(mix(hashes + np.uint64(4 * b + k)).min()) for k in range(4)) for b in range(3)}
+            bands = {tuple(int(mix(hashes + np.uint64(8 * b + k)).min()) for k in range(8)) for b in range(3)}
             if not bands & seen:
                 kept.append(i)
             seen |= bands
