@@ -70,7 +70,9 @@ def _decimal(c) -> Column:
 def whole_number(c) -> Column:
     """The value of text holding a whole number, as DECIMAL(38,0), else NULL."""
     d = _decimal(c)
-    return F.when(d == F.floor(d), d.cast("decimal(38,0)"))
+    # The decimal is rounded to six places, so a fraction is looked for in the text.
+    fraction = _col(c).cast("string").rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\s*\z")
+    return F.when((d == F.floor(d)) & ~fraction, d.cast("decimal(38,0)"))
 
 
 def whole_digits(c) -> Column:
@@ -88,7 +90,7 @@ def pad_id(c) -> Column:
 def school_key(c="ope_id") -> Column:
     """A school: its ope_id zero-padded to 8 when it is all digits, else as stored."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), _pad_expr(c, ID_WIDTH)).otherwise(c)
+    return F.when(c.rlike(r"^[0-9]+\z"), _pad_expr(c, ID_WIDTH)).otherwise(c)
 
 
 def parse_number(c, fill=0) -> Column:

@@ -23,8 +23,8 @@ RAW_PAYLOAD = T.ArrayType(RAW_RECORD)
 # Parser options: accept NaN, keep the array schema strict otherwise.
 PARSE_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
-# Text that stands for a missing number: JSON NaN as the parser renders it.
-_MISSING = ('"NaN"', "NaN")
+# JSON's bare NaN as the parser renders it; a text "NaN" comes without the quotes.
+_MISSING = ('"NaN"',)
 
 
 def decode_payload(value="value") -> Column:
@@ -33,21 +33,30 @@ def decode_payload(value="value") -> Column:
     return c.cast("string")
 
 
+def is_complete_json(text: Column) -> Column:
+    """Whether the text is valid UTF-8 and one JSON value, with nothing before or after it.
+
+    A bare NaN counts as a value.  The parser ignores what follows a value, so the
+    text must also parse as an array's only element and as a member of an object.
+    """
+    plain = F.regexp_replace(text, r"\bNaN\b", "null")
+    return F.is_valid_utf8(text) & F.try_parse_json(F.concat(F.lit("["), plain, F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"v":'), plain, F.lit("}"))).isNotNull()
+
+
 def parse_payload(text: Column) -> Column:
     """``array<struct>`` of raw text fields; a single object gives one element.
 
     NULL when the text is not JSON or not an object or array of objects; an
     element is NULL when the array holds something other than an object.
     """
-    return F.from_json(text, RAW_PAYLOAD, PARSE_OPTIONS)
+    return F.when(is_complete_json(text), F.from_json(text, RAW_PAYLOAD, PARSE_OPTIONS))
 
 
 def payload_status(value: Column, text: Column, parsed: Column) -> Column:
     """NULL for a valid message, else why it is not: ``null_value``, ``not_json`` or ``bad_shape``."""
-    is_json = F.try_parse_json(text).isNotNull() | \
-        F.try_parse_json(F.regexp_replace(text, r"\bNaN\b", "null")).isNotNull()
     return (F.when(value.isNull(), F.lit("null_value"))
-            .when(parsed.isNull(), F.when(is_json, F.lit("bad_shape")).otherwise(F.lit("not_json")))
+            .when(parsed.isNull(), F.when(is_complete_json(text), F.lit("bad_shape")).otherwise(F.lit("not_json")))
             .when(F.exists(parsed, lambda r: r.isNull()), F.lit("bad_shape")))
 
 
@@ -58,7 +67,7 @@ def _present(c: Column) -> Column:
 
 def _zip(c: Column) -> Column:
     """A zip code: digits as sent, a float-shaped number as its plain digits."""
-    return F.when(c.rlike("^[0-9]+$"), c).otherwise(F.coalesce(whole_digits(c), c))
+    return F.when(c.rlike(r"^[0-9]+\z"), c).otherwise(F.coalesce(whole_digits(c), c))
 
 
 # A date and time with up to six fractional digits at the start of the text.

@@ -93,6 +93,6 @@ clean AS (
 )
 SELECT periods.p.y AS award_year, periods.p.q AS quarter, state_code, count(*) AS records, count(DISTINCT ope_id) AS schools,
        CAST(sum(originated) AS BIGINT) AS originated_amount
-FROM clean JOIN periods ON clean.path = periods.file
+FROM clean LEFT JOIN periods ON clean.path = periods.file
 WHERE state_code IS NOT NULL AND state_code <> ''
 GROUP BY 1, 2, 3

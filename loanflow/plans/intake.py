@@ -249,11 +249,12 @@ def workbook_periods(grid: DataFrame) -> DataFrame:
 
 def award_period_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Originated dollars, records and schools per award period (from the
-    workbook titles) and state, over the cleaned records of readable workbooks."""
+    workbook titles, NULL where they name none) and state, over the cleaned
+    records of readable workbooks."""
     files, grid = workbook_files(spark, folder), sheet_rows(spark, folder)
     records = cleaned_records(spark, files, grid, label_vocabulary(spark, folder), keep_source=True)
     periods = workbook_periods(grid)
-    dated = records.join(periods, "file").where(F.col("state_code").isNotNull() & (F.col("state_code") != ""))
+    dated = records.join(periods, "file", "left").where(F.col("state_code").isNotNull() & (F.col("state_code") != ""))
     originated = sum(F.col(f"{p}_loans_originated_amount") for p in ("subsidized", "unsubsidized",
                                                                        "parent_plus", "grad_plus"))
     return dated.groupBy("award_year", "quarter", "state_code").agg(

@@ -65,8 +65,8 @@ def record_rule_breaks(lake: DataFrame) -> DataFrame:
         all_missing = all_missing & m.isNull()
     ope, state = F.col("ope_id"), F.col("state_code")
     rules = F.array(
-        F.when(ope.isNull() | ~ope.rlike("^[0-9]{8}$"), F.lit("bad_ope_id")),
-        F.when(state.isNull() | ~state.rlike("^[A-Z]{2}$"), F.lit("bad_state")),
+        F.when(ope.isNull() | ~ope.rlike(r"^[0-9]{8}\z"), F.lit("bad_ope_id")),
+        F.when(state.isNull() | ~state.rlike(r"^[A-Z]{2}\z"), F.lit("bad_state")),
         F.when(negative, F.lit("negative_measure")),
         F.when(is_footer("school_name"), F.lit("footer_row")),
         F.when(all_missing, F.lit("all_measures_missing")),
@@ -89,7 +89,7 @@ def state_code_variants(spark: SparkSession, folder: str) -> DataFrame:
     normalized = normalize_text("raw")
     return counts.select(
         "raw", normalized.alias("normalized"), "rows",
-        ((F.col("raw") == normalized) & F.col("raw").rlike("^[A-Z]{2}$")).alias("is_clean"))
+        ((F.col("raw") == normalized) & F.col("raw").rlike(r"^[A-Z]{2}\z")).alias("is_clean"))
 
 
 def school_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +109,9 @@ def school_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 def ingestion_lag_by_day(spark: SparkSession, folder: str, late_after_seconds: int = 86_400) -> DataFrame:
     """Daily delay between processing and arrival in the lake, with late arrivals."""
     lake = loan_records(spark, folder)
-    ingested = F.col("ingestion_timestamp").cast("timestamp")
-    processed = F.col("processed_timestamp").cast("timestamp")
-    lag = (F.unix_micros(ingested) - F.unix_micros(processed)) / F.lit(1_000_000.0)
+    # Zone-free times are subtracted as they are: a cast to instants would bring in the session's clock changes.
+    between = F.col("ingestion_timestamp").cast("timestamp_ntz") - F.col("processed_timestamp").cast("timestamp_ntz")
+    lag = between.cast("interval second").cast("decimal(18,6)").cast("double")
     rows = lake.select(F.to_date(F.col("ingestion_timestamp")).alias("day"), lag.alias("lag"))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"), F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag"),

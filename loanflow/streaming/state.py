@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.aggregates import filter_non_blank, row_total
 from ..operators.messages import classify_messages, explode_records
@@ -112,10 +111,8 @@ def snapshot_merger(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = winners(batch)
-        try:
-            current = spark.read.parquet(f"{root}/v={batch_id - 1}") if batch_id > 0 else None
-        except AnalysisException:
-            current = None
+        # Without the version before, the stream must stop: a snapshot of this batch alone would lose schools.
+        current = spark.read.parquet(f"{root}/v={batch_id - 1}") if batch_id > 0 else None
         merged = updates if current is None else latest_per_school(
             current.unionByName(updates), _snapshot_order())
         merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loanflow.sinks.topic import job_publish_records
 from loanflow.operators.messages import classify_messages, explode_records
 from loanflow.plans import topic
 from loanflow.schema import MESSAGE_SCHEMA, RECORD_FIELDS
@@ -55,6 +56,27 @@ def test_fixture_payloads(spark):
     assert recs[(12, 0)].ope_id == "01000691" and recs[(12, 0)].zip_code == "02115"
 
 
+def test_only_complete_json_is_valid(spark):
+    # Payloads made up for the test: trailing text, two values, single quotes, then names and numbers kept as sent.
+    bad = ['[{"ope_id":"1"}] trailing', '{"ope_id":"1"}{"ope_id":"2"}', "{'ope_id':'1'}"]
+    c = classify_messages(_messages(spark, [*bad, '[{"school_name":"NaN","subsidized_recipients":12.0000001}]']))
+    assert [r.status for r in c.orderBy("offset").collect()] == ["not_json"] * 3 + [None]
+    record = explode_records(c).collect()[0]
+    assert record.school_name == "NaN" and record.subsidized_recipients is None
+
+
+def test_second_publish_goes_on_after_the_first(spark, tmp_path):
+    rows = spark.createDataFrame([(f"{i:08d}",) for i in range(5)], "ope_id string")
+    for name in RECORD_FIELDS:
+        if name != "ope_id":
+            rows = rows.withColumn(name, F.lit(None).cast("string"))
+    for _ in range(2):
+        summary = job_publish_records(rows, str(tmp_path / "topic"), ["ope_id"], size=2).orderBy("message_no").collect()
+        assert [(r.message_no, r.record_count) for r in summary] == [(0, 2), (1, 2), (2, 1)]
+    offsets = [r.offset for r in spark.read.parquet(str(tmp_path / "topic")).orderBy("offset").collect()]
+    assert offsets == list(range(6))
+
+
 def _expected(folder):
     t = pq.read_table(f"{folder}/loan_messages.parquet").to_pylist()
     records, rejects = [], []
