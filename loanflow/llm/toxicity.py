@@ -2,10 +2,12 @@
 
 One compression dictionary is trained on toxic text and one on ordinary text.
 A window that the toxic dictionary shortens more than the ordinary one looks
-like toxic text.  Windows are single words, spelled out as codes of their
-overlapping character n-grams: a short word is then long enough to compress, and
-a word that only shares its stem with known ones still matches in part.  A document's
-score follows from its windows of largest difference.
+like toxic text.  Each word gives two windows, both spelled out in codes so that
+a short word is long enough to compress.  One holds the word's overlapping
+character n-grams: a word that only shares its stem with known ones still matches
+in part.  The other stands for the word as a whole: it tells apart words made of
+the same syllables.  A document's score follows from its windows of largest
+difference.
 """
 
 from __future__ import annotations
@@ -51,6 +53,11 @@ def spelled(grams: Iterable[bytes]) -> bytes:
     return b"".join(map(xxhash.xxh3_64_digest, grams))
 
 
+def whole(word: bytes) -> bytes:
+    """The word as one code of 32 bytes, which compresses against the same word only."""
+    return b"".join(xxhash.xxh3_64_digest(word, seed) for seed in range(1, 5))
+
+
 def unlike(documents: list[set[bytes]]) -> list[int]:
     """Positions of documents that are not near copies of earlier ones.
 
@@ -87,23 +94,24 @@ def train_dictionaries(labels: np.ndarray, texts: list[bytes]) -> tuple[bytes, b
         grams[labels[i]].update({g for w in documents[i] for g in grams_of(w)})
     share = totals[1] / max(totals.sum(), 1)
 
-    def telling(gram: bytes) -> bool:
-        toxic, ordinary = grams[1][gram], grams[0][gram]
+    def telling(toxic: int, ordinary: int) -> bool:
         if toxic <= share * (toxic + ordinary) or not toxic:
             return False
         ratio = toxic * np.log(toxic / (toxic + ordinary) / share)
         ratio += ordinary * np.log(ordinary / (toxic + ordinary) / (1 - share)) if ordinary else 0
         return 2 * ratio > LEAST_EVIDENCE and toxic > LEAST_ODDS * ordinary * share / (1 - share)
 
-    known = {g for g in grams[1] if telling(g)}
-    toxic = sorted((w for w in words[1] if known.intersection(grams_of(w))), key=lambda w: (words[1][w], w))
+    known = {g for g in grams[1] if telling(grams[1][g], grams[0][g])}
+    named = {w for w in words[1] if telling(words[1][w], words[0][w])}
+    toxic = sorted((w for w in words[1] if w in named or known.intersection(grams_of(w))), key=lambda w: (words[1][w], w))
     ordinary = sorted((w for w in words[0] if not known.intersection(grams_of(w))), key=lambda w: (words[0][w], w))
-    return (b"".join(spelled(g for g in grams_of(w) if g in known) for w in toxic)[-DICTIONARY_BYTES:],
+    return (b"".join(spelled(g for g in grams_of(w) if g in known) + (whole(w) if w in named else b"")
+                     for w in toxic)[-DICTIONARY_BYTES:],
             b"".join(spelled(grams_of(w)) for w in ordinary)[-DICTIONARY_BYTES:])
 
 
 class Differences:
-    """Bytes that the toxic dictionary saves over the ordinary one, for one word at a time."""
+    """Bytes that the toxic dictionary saves over the ordinary one, in the better of a word's two windows."""
 
     def __init__(self, dictionaries: tuple[bytes, bytes]):
         self._compress = []
@@ -118,11 +126,11 @@ class Differences:
     def __call__(self, word: bytes) -> int:
         if word in self._known:
             return self._known[word]
-        window = spelled(grams_of(word))
-        toxic, ordinary = (len(c(window)) for c in self._compress)
+        toxic, ordinary = self._compress
+        most = max(len(ordinary(w)) - len(toxic(w)) for w in (spelled(grams_of(word)), whole(word)))
         if len(self._known) < REMEMBERED_WORDS:
-            self._known[word] = ordinary - toxic
-        return ordinary - toxic
+            self._known[word] = most
+        return most
 
 
 def margins(text: bytes, difference: Differences) -> list[float]:
