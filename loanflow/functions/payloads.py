@@ -70,18 +70,22 @@ def _zip(c: Column) -> Column:
     return F.when(c.rlike(r"^[0-9]+\z"), c).otherwise(F.coalesce(whole_digits(c), c))
 
 
-# A date and time with up to six fractional digits at the start of the text.
-_TIMESTAMP_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+# A date and time; some exports add a second fraction; an offset from UTC may follow.
+_TIMESTAMP = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
+              r"(?:(?<=\.[0-9]{6})[0-9]+)?(?:\.[0-9]+)?"
+              r"(?:Z|([+-])([0-9]{2}):?([0-9]{2}))?\z")
 
 
-def leading_timestamp(c: Column) -> Column:
-    """The timestamp (microseconds kept) that the text starts with, else NULL.
+def sent_timestamp(c: Column) -> Column:
+    """The text as a zone-free timestamp (microseconds kept), NULL if any of it is something else.
 
-    Some exports append a second fractional part (``...:29.780093.154852``);
-    the leading date, time and microseconds are the processing time.
+    Some exports append a second fractional part (``...:29.780093.154852``),
+    which is left out.  A time with an offset is given in UTC.
     """
-    prefix = F.regexp_extract(c, _TIMESTAMP_PREFIX, 0)
-    return F.when(prefix != "", prefix).try_cast("timestamp_ntz")
+    time, sign, hours, minutes = (F.regexp_extract(c, _TIMESTAMP, i) for i in range(1, 5))
+    local = F.when(time != "", time).try_cast("timestamp_ntz")
+    ahead = F.make_dt_interval(F.lit(0), hours.try_cast("int"), minutes.try_cast("int"))
+    return F.when(sign == "+", local - ahead).when(sign == "-", local + ahead).otherwise(local)
 
 
 def typed_record(raw: Column) -> Column:
@@ -107,7 +111,7 @@ def typed_record(raw: Column) -> Column:
         elif name in IDENTITY_FIELDS:
             value = text
         elif isinstance(f.dataType, T.TimestampNTZType):
-            value = leading_timestamp(text)
+            value = sent_timestamp(text)
         else:
             value = to_integer(text, f.dataType.simpleString())
         fields.append(value.cast(f.dataType).alias(name))

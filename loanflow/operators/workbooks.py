@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,16 +144,25 @@ def label_names(vocabulary: DataFrame) -> DataFrame:
 
 def standard_names(headers: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Adds ``name`` to flat headers: vocabulary name, else snake case, else
-    ``col_{position}``; repeats within a file get ``_2``, ``_3`` by position."""
+    ``col_{position}``.  From left to right, a name that the file already has
+    gets the first free of ``_2``, ``_3`` and so on."""
     known = F.broadcast(label_names(vocabulary).withColumnRenamed("label", "_label"))
     named = headers.join(known, headers["label"] == known["_label"], "left").drop("_label")
     fallback = snake_case(F.col("label"))
     base = F.coalesce(F.col("name"), F.when(fallback != "", fallback),
                       F.concat(F.lit("col_"), F.col("position").cast("string")))
-    named = named.withColumn("_base", base)
-    repeat = F.row_number().over(Window.partitionBy("file", "_base").orderBy("position"))
-    name = F.when(repeat == 1, F.col("_base")).otherwise(F.concat_ws("_", "_base", repeat.cast("string")))
-    return named.withColumn("name", name).drop("_base")
+    rest = [c for c in headers.columns if c not in ("file", "position")]
+    files = named.withColumn("name", base).groupBy("file").agg(
+        F.sort_array(F.collect_list(F.struct("position", *rest, "name"))).alias("_headers"))
+
+    def add_free(used: Column, wanted: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(used) + 2), lambda i: F.concat_ws("_", wanted, i.cast("string")))
+        free = F.filter(numbered, lambda n: ~F.array_contains(used, n))
+        return F.concat(used, F.array(F.when(F.array_contains(used, wanted), F.get(free, F.lit(0))).otherwise(wanted)))
+
+    names = F.aggregate(F.col("_headers.name"), F.array().cast("array<string>"), add_free)
+    return files.select("file", F.explode(F.arrays_zip("_headers", names.alias("name"))).alias("_h")).select(
+        "file", *[F.col(f"_h._headers.{c}").alias(c) for c in ("position", *rest)], "_h.name").select(*headers.columns, "name")
 
 
 def layout_maps(names: DataFrame) -> DataFrame:

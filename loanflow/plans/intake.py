@@ -152,15 +152,18 @@ def union_workbooks_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns are the union of all names in first-seen order (files in name
     order, then position); a name absent from a file is NULL; every body row
-    is kept.  Cells stay text.  Only the distinct names (bounded by the
-    vocabulary and the spellings in use) are read on the driver.
+    is kept.  Cells stay text.  A sheet's own "path" or "row_idx" column ends
+    in "_", which no standard name does.  Only the distinct names (bounded by
+    the vocabulary and the spellings in use) are read on the driver.
     """
     names = _names(spark, folder)
     maps = wb.layout_maps(names)
     order = names.groupBy("name").agg(F.min(F.struct("file", "position")).alias("_first"))
     columns = [r["name"] for r in order.orderBy("_first").collect()]
-    body = _body(spark, folder).select("file", "row_idx", "cells")
-    return wb.aligned_cells(body, maps, columns).withColumnRenamed("file", "path")
+    body = _body(spark, folder).select("file", "row_idx", "cells").join(maps.select("file", "slots"), "file")
+    own = {"path": "path_", "row_idx": "row_idx_"}
+    return body.select(F.col("file").alias("path"), "row_idx",
+                       *[F.get("cells", F.col("slots")[n]).alias(own.get(n, n)) for n in columns])
 
 
 def cleaned_records(spark: SparkSession, files: DataFrame, grid: DataFrame, vocabulary: DataFrame,

@@ -19,14 +19,8 @@ from ..streaming.lake import LakeLayout, job_stream_to_lake, run_until_caught_up
 
 
 def _topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic table as a stream, each micro-batch spread over all cores.
-
-    The table is one file, which a file source reads in one task; spreading
-    each batch is what ``minPartitions`` does for a Kafka topic with few
-    partitions.
-    """
-    stream = topic_stream(spark, table_path(folder, "loan_messages"), max_files_per_trigger)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    """The topic table as a stream; payloads stay in the tasks that read them."""
+    return topic_stream(spark, table_path(folder, "loan_messages"), max_files_per_trigger)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

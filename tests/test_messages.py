@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loanflow.functions.payloads import sent_timestamp
 from loanflow.sinks.topic import job_publish_records
 from loanflow.operators.messages import classify_messages, explode_records
 from loanflow.plans import topic
@@ -21,6 +22,17 @@ def _messages(spark, payloads):
     return df.withColumn("timestamp", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def test_processing_times_are_read_whole(spark):
+    """Times made up for the test: a second fraction, offsets, and texts that are no time."""
+    cases = {"2024-01-01 00:00:00": "2024-01-01 00:00:00", "2025-08-08 16:33:29.780093.154852": "2025-08-08 16:33:29.780093",
+             "2024-01-01T00:00:00+02:00": "2023-12-31 22:00:00", "2024-01-01 00:00:00.5-0130": "2024-01-01 01:30:00.5",
+             "2024-01-01 00:00:00Z": "2024-01-01 00:00:00", "2024-01-01 00:00:00 oops": None, "2024-01-01 00:00:001": None,
+             "2024-02-31 00:00:00": None, "2024-01-01 00:00:00\n": None, None: None}
+    rows = spark.createDataFrame(list(cases.items()), "sent string, due string")
+    wrong = rows.where(~sent_timestamp(F.col("sent")).eqNullSafe(F.col("due").cast("timestamp_ntz")))
+    assert wrong.collect() == []
+
+
 # Payloads made up for the test, one per rule.
 FIXTURE_PAYLOADS = [
     '[{"state_code":"AL"},{"state_code":"MA"}]',

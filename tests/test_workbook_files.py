@@ -6,9 +6,11 @@ import tempfile
 from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanflow.operators import workbooks as wb
 from loanflow.plans.intake import cleaned_records
+from loanflow.sinks.files import read_csv, write_csv
 from loanflow.sources.tables import label_vocabulary
 from loanflow.sources.workbooks import delimited_decoder, read_landing_folder
 
@@ -76,6 +78,23 @@ def test_naming_rules_on_made_up_labels(spark, small_dir):
         "other_disbursements_2", "col_11", "col_12"]
 
 
+def test_repeated_names_take_the_first_free_number(spark, small_dir):
+    """Labels made up for the test, one of which looks like a numbered repeat."""
+    labels = ["Foo", "Foo 2", "Foo", "Foo", "Foo 2"]
+    headers = spark.createDataFrame([("f", i, label, 5) for i, label in enumerate(labels)],
+                                    "file string, position int, label string, width int")
+    named = wb.standard_names(headers, label_vocabulary(spark, small_dir))
+    assert [r.name for r in named.orderBy("position").collect()] == ["foo", "foo_2", "foo_3", "foo_4", "foo_2_2"]
+    assert len(wb.layout_maps(named).collect()[0].slots) == 5
+
+
+def test_csv_keeps_line_breaks_and_quotes(spark, tmp_path):
+    rows = [("NORTH\nCOLLEGE", "1"), ("A\r\nB", " x "), ('say "hi", \\', ""), (None, "0012")]
+    write_csv(spark.createDataFrame(rows, "a string, b string"), f"{tmp_path}/out")
+    back = read_csv(spark, f"{tmp_path}/out", T.StructType.fromDDL("a string, b string"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_header_flattening_fills_merged_cells(spark):
     """Two header rows made up for the test: merged program cells and a label with a line break."""
     grid = spark.createDataFrame([
