@@ -12,7 +12,8 @@ from .plans.lake import linkage, models, quality, records, sketches, totals
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = {
-    "lake totals": (totals, ["state_loan_totals", "state_totals_by_run", "program_totals_by_state",
+    "lake totals": (totals, ["state_loan_totals", "preview_state_metrics", "state_totals_by_run",
+                             "program_totals_by_state",
                              "national_program_totals", "school_type_totals_by_state", "school_totals",
                              "top_schools_per_state", "state_share_of_national",
                              "average_loan_size_by_program_state", "disbursement_gap_by_state",

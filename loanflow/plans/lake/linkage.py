@@ -7,10 +7,9 @@ round; each round's labels are cut from the lineage with a reliable
 checkpoint so a lost executor never replays earlier rounds.  Rounds stop
 when no label changes (the graph's diameter bounds their number).
 
-Near-duplicate names use MinHash locality-sensitive hashing on the names'
-3-gram sets: names sharing a band bucket become candidates, and every
-candidate's exact Jaccard similarity decides; a bucket gathers only names
-whose hashes agree across a whole band, i.e. names that are already alike.
+Near-duplicate names come from a prefix-filtered join: names that share one of
+their rarest 3-grams become candidates, and every candidate's exact Jaccard
+similarity decides.  Frequent grams, which would pair most names, aren't joined.
 """
 
 from __future__ import annotations
@@ -86,42 +85,44 @@ def gram_ids(names: DataFrame) -> DataFrame:
         "name", F.array_distinct(F.transform(grams, _gram_code)).alias("ids"))
 
 
-def minhash_signatures(ids: DataFrame, num_hashes: int) -> DataFrame:
-    """``(name, h0 .. h{n-1})``: per name, the minimum of each seeded hash over its grams.
-
-    Grams are exploded to rows and hashed by generated code; the minima are a
-    grouped aggregate, partial on the map side.
-    """
-    rows = ids.select("name", F.explode("ids").alias("gram"))
-    hashed = rows.select("name", *[F.xxhash64("gram", F.lit(s)).alias(f"h{s}") for s in range(num_hashes)])
-    return hashed.groupBy("name").agg(*[F.min(f"h{s}").alias(f"h{s}") for s in range(num_hashes)])
+def ordered_grams(names: DataFrame) -> DataFrame:
+    """``(name, n, ids)``: each distinct name's 3-grams, those rarest among all names first."""
+    rows = cut_lineage(gram_ids(names.select("name").distinct())).select("name", F.explode("ids").alias("gram"))
+    counts = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
+    ordered = rows.join(counts, "gram").groupBy("name").agg(
+        F.sort_array(F.collect_list(F.struct("names", "gram"))).alias("grams"))
+    return ordered.select("name", F.size("grams").alias("n"), F.col("grams.gram").alias("ids"))
 
 
-def near_duplicate_pairs(names: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
-    """Pairs of distinct names whose 3-gram Jaccard similarity is at least ``threshold``.
+def candidate_pairs(table: DataFrame, threshold: float) -> DataFrame:
+    """``(name_a, name_b)``: pairs of names that may reach ``threshold``, among them all that do.
 
-    With 20 bands of 5 hashes, a pair at similarity 0.8 shares a band with
-    probability above 0.999.  Candidates must also pass the size filter
-    (Jaccard >= t needs gram counts within a factor t); each candidate's
-    exact similarity then decides, so every reported pair is a true pair.
-    The per-name table (grams, signature) is written once to the shared
-    checkpoint folder; it has one row per distinct name.
+    Similar names share at least ``threshold`` of either one's grams, so they
+    share one within the rarest ``n - threshold * n + 1`` of each.  Only those
+    are joined.  The grams from the first shared one on must still suffice.
+    """
+    least = F.ceil(F.col("n") * threshold - 1e-9)
+    rare = table.select("name", "n", F.posexplode(F.slice("ids", F.lit(1), (F.col("n") - least + 1).cast("int")))
+                        .alias("at", "gram"))
+    a, b = rare.alias("a"), rare.alias("b")
+    left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    enough = left * (1 + threshold) >= (F.col("a.n") + F.col("b.n")) * threshold - 1e-9
+    return a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.name") < F.col("b.name")) & enough) \
+        .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b")).distinct()
+
+
+def near_duplicate_pairs(names: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of distinct names whose 3-gram Jaccard similarity is at least ``threshold``.
+
+    Candidates come from the names' rarest grams; each one's exact similarity
+    then decides.  The table of names and grams is written once to the shared
+    checkpoint folder.
     """
-    ids = cut_lineage(gram_ids(names.select("name").distinct()).withColumn("n", F.size("ids")))
-    table = cut_lineage(ids.join(minhash_signatures(ids, bands * rows), "name"))
-    band_keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + i}") for i in range(rows)])
-                          for b in range(bands)])
-    buckets = table.select("name", "n", F.posexplode(band_keys).alias("band", "bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    same_bucket = (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) \
-        & (F.col("a.name") < F.col("b.name")) \
-        & (F.col("b.n") >= F.col("a.n") * threshold) & (F.col("a.n") >= F.col("b.n") * threshold)
-    candidates = a.join(b, same_bucket).select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b")) \
-        .distinct()
+    table = cut_lineage(ordered_grams(names))
     ga = table.select(F.col("name").alias("name_a"), F.col("ids").alias("ia"))
     gb = table.select(F.col("name").alias("name_b"), F.col("ids").alias("ib"))
     common = F.size(F.array_intersect("ia", "ib"))
-    scored = candidates.join(ga, "name_a").join(gb, "name_b").select(
+    scored = candidate_pairs(table, threshold).join(ga, "name_a").join(gb, "name_b").select(
         "name_a", "name_b", (common / (F.size("ia") + F.size("ib") - common)).alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 

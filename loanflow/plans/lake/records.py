@@ -3,13 +3,16 @@ the serving-table reload and exact percentiles."""
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...functions.cells import school_key
 from ...operators.ordinals import with_running_weight
 from ...schema import RECORD_FIELDS
-from ...session import work_dir
+from ...session import table_dir, work_dir
+from ...sinks.files import read_latest_version, write_new_version
 from ...sinks.tables import replace_table
 from ...sources.tables import loan_records
 from .quality import non_footer_amounts
@@ -70,25 +73,37 @@ def latest_per_school(rows: DataFrame, tie_break: list[Column]) -> DataFrame:
     return best.select(F.col("_school").alias("ope_id"), *[F.col(f"_best.{c}").alias(c) for c in payload if c != "ope_id"])
 
 
-def snapshot_order(rows: DataFrame) -> list[Column]:
-    """Latest processing wins, then latest ingestion, then the greatest record as text."""
-    return [F.col("processed_timestamp"), F.col("ingestion_timestamp"), *[F.col(c).cast("string") for c in FIELDS]]
-
-
 def merge_snapshot(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into a snapshot keyed by school (insert new schools,
-    replace a school's row when the update wins).  Merging the same rows again,
-    in another order or in batches, gives the same table."""
-    rows = updates if current is None else current.unionByName(updates)
-    return latest_per_school(rows, snapshot_order(rows))
+    replace a school's row when the update wins).
+
+    Latest processing wins, then latest ingestion, then the greatest record as
+    text.  The snapshot keeps the id as it was sent in ``sent_ope_id``, so that
+    merging the same rows again, in another order or in batches, compares the
+    same text and gives the same table.
+    """
+    rows = updates.withColumn("sent_ope_id", F.col("ope_id"))
+    if current is not None:
+        rows = current.unionByName(rows)
+    text = [F.col("sent_ope_id" if c == "ope_id" else c).cast("string") for c in FIELDS]
+    return latest_per_school(rows, [F.col("processed_timestamp"), F.col("ingestion_timestamp"), *text])
+
+
+def job_school_snapshot(lake: DataFrame, root: str) -> DataFrame:
+    """Merges the lake into the snapshot table at ``root`` and returns its new version."""
+    spark = lake.sparkSession
+    updates = lake.select(*FIELDS, _ntz("ingestion_timestamp").alias("ingestion_timestamp"))
+    path = write_new_version(merge_snapshot(read_latest_version(spark, root), updates), root)
+    return spark.read.parquet(path).drop("sent_ope_id")
 
 
 def upsert_school_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The current-state table: one row per school, its latest record winning."""
-    lake = loan_records(spark, folder).select(*FIELDS, _ntz("ingestion_timestamp").alias("ingestion_timestamp"))
-    path = work_dir(spark, "snapshot") + "/schools"
-    merge_snapshot(None, lake).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """The current-state table: one row per school, its latest record winning.
+
+    Each lake folder has a snapshot table of its own, which later runs merge into.
+    """
+    return job_school_snapshot(loan_records(spark, folder),
+                               table_dir(spark, f"schools-{md5(folder.encode()).hexdigest()}"))
 
 
 def version_diff(v1: DataFrame, v2: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions.cells import is_footer, normalize_text, school_key, state_key, sum_or_zero
-from ...operators.aggregates import (filter_non_blank, programs_long, rank_rows, row_total, sum_by_state,
+from ...operators.aggregates import (filter_non_blank, preview_rows, programs_long, rank_rows, row_total, sum_by_state,
                                      top_k_per_group)
 from ...schema import FLAGSHIP_PROGRAMS, METRIC_NAMES, PROGRAMS
-from ...session import work_dir
+from ...session import table_dir
 from ...sinks.files import write_new_version
 from ...sources.tables import loan_records
 
@@ -50,7 +50,12 @@ def job_state_metrics(lake: DataFrame, metrics_root: str) -> DataFrame:
 
 def state_loan_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Originated dollars by state for three programs and their total, ranked."""
-    return job_state_metrics(loan_records(spark, folder), work_dir(spark, "metrics") + "/state_totals")
+    return job_state_metrics(loan_records(spark, folder), table_dir(spark, "state_totals"))
+
+
+def preview_state_metrics(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
+    """A look at the metrics table after a run: the states with the largest totals."""
+    return preview_rows(state_loan_totals(spark, folder), rows, ["rank"])
 
 
 def state_totals_by_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,14 +189,16 @@ def state_program_rollup(spark: SparkSession, folder: str) -> DataFrame:
     state and one national line (grouping sets via ``rollup``).
 
     ``level`` names the line: ``state_program``, ``state`` or ``national``;
-    the rolled-up column is NULL.  Each level is one partial aggregate of the
-    same scan, not a separate pass.
+    the rolled-up column is NULL.  Records are summed per state first, so
+    only one row per state is split by program and rolled up.
     """
-    lake = _by_state(loan_records(spark, folder))
-    long = programs_long(lake, ["state_code"], metrics=["loans_originated_amount"])
+    sums = _by_state(loan_records(spark, folder)).groupBy("state_code").agg(
+        *[F.sum(f"{p}_loans_originated_amount").alias(f"{p}_loans_originated_amount") for p in PROGRAMS],
+        *[F.count(f"{p}_loans_originated_amount").alias(f"{p}_records") for p in PROGRAMS])
+    long = programs_long(sums, ["state_code"], metrics=["loans_originated_amount", "records"])
     level = F.when(F.grouping("state_code") == 1, "national").when(F.grouping("program") == 1, "state") \
         .otherwise("state_program")
     return long.rollup("state_code", "program").agg(
-        F.count(F.col("loans_originated_amount")).alias("records"),
+        F.sum("records").alias("records"),
         F.sum("loans_originated_amount").cast("bigint").alias("originated_amount"),
         level.alias("level"))

@@ -75,6 +75,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The place of a table that lasts from run to run, under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/tables/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return the copy.
 

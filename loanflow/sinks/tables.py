@@ -7,23 +7,22 @@ external database (PostgreSQL in production) when a URL is given.
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 
+from .files import write_new_version
+
 
 def replace_table(df: DataFrame, table: str, root: str) -> int:
-    """Drops ``table`` and recreates it, with ``df``'s rows and schema, in a new
-    folder under ``root``.
+    """Replaces ``table`` by ``df``'s rows and schema, in a new folder under ``root``.
 
-    The table is external, so dropping it removes only its definition; the
-    new definition points at the new folder.  Returns the row count read back.
+    The rows are written first, so a failed write leaves the old table.  The
+    table is external: dropping it removes only its definition, and the new
+    definition points at the new folder.  Returns the row count read back.
     """
     spark = df.sparkSession
-    location = f"{root}/version={datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    location = write_new_version(df, root)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.mode("errorifexists").option("path", location).saveAsTable(table)
+    spark.catalog.createTable(table, path=location, source="parquet", schema=df.schema)
     return spark.table(table).count()
 
 

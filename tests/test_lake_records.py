@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanflow.plans import sql_text
-from loanflow.plans.lake import quality, records, sketches
+from loanflow.plans.lake import quality, records, sketches, totals
+from loanflow.sinks.files import read_latest_version
+from loanflow.sinks.tables import replace_table
 from loanflow.sources.tables import loan_records
 
 from .compare import assert_same
@@ -50,3 +52,33 @@ def test_dedupe_keeps_every_record_once(spark, odd_dir):
     fields = list(records.FIELDS)
     assert out.count() == lake.select(*fields).distinct().count()
     assert out.groupBy(*fields).count().where("count > 1").count() == 0
+
+
+def test_snapshot_compares_ids_as_sent_in_any_batch_order(spark, odd_dir, tmp_path):
+    lake = loan_records(spark, odd_dir).where("ope_id IS NOT NULL").limit(1)
+    padded = lake.withColumn("ope_id", F.lit("00100200")).withColumn("school_name", F.lit("A"))
+    short = lake.withColumn("ope_id", F.lit("100200")).withColumn("school_name", F.lit("B"))
+    expected = [("00100200", "B")]
+    for name, batches in {"once": [padded.unionByName(short)], "ab": [padded, short], "ba": [short, padded],
+                          "again": [short, padded, short]}.items():
+        for batch in batches:
+            out = records.job_school_snapshot(batch, f"{tmp_path}/{name}")
+        assert [tuple(r) for r in out.select("ope_id", "school_name").collect()] == expected
+
+
+def test_failed_reload_leaves_the_serving_table(spark, tmp_path):
+    replace_table(spark.range(3), "kept_serving", str(tmp_path))
+    with pytest.raises(Exception):
+        replace_table(spark.range(3).select(F.raise_error(F.lit("lost")).alias("id")), "kept_serving", str(tmp_path))
+    assert spark.table("kept_serving").count() == 3
+
+
+def test_second_run_replaces_the_metrics(spark, odd_dir, tmp_path):
+    lake = loan_records(spark, odd_dir)
+    totals.job_state_metrics(lake, str(tmp_path))
+    totals.job_state_metrics(lake.where("state_code = 'AL'"), str(tmp_path))
+    assert [r.state_code for r in read_latest_version(spark, str(tmp_path)).collect()] == ["AL"]
+
+
+def test_preview_shows_the_first_ranks(spark, odd_dir):
+    assert [r["rank"] for r in totals.preview_state_metrics(spark, odd_dir, 3).collect()] == [1, 2, 3]

@@ -117,11 +117,21 @@ def test_near_duplicates_precise_and_complete(spark, folder):
                 true_pairs.add((n, m))
     got = {(r.name_a, r.name_b): r.similarity for r in linkage.near_duplicate_school_names(spark, folder).collect()}
     assert set(got) <= true_pairs
-    assert len(got) >= 0.9 * len(true_pairs)
+    assert set(got) == true_pairs
     for (a, b), s in got.items():
         assert abs(s - len(grams[a] & grams[b]) / len(grams[a] | grams[b])) < 1e-9
 
 
+def test_rare_grams_leave_few_candidates(spark):
+    # 400 made-up names that share one long ending, and one near copy.
+    names = [f"{i * 7919 % 100003:05d}{i * 104729 % 99991:05d} STATE COLLEGE" for i in range(400)]
+    copy = names[0] + "S"
+    table = linkage.ordered_grams(spark.createDataFrame([(n,) for n in [*names, copy]], "name string"))
+    pairs = {tuple(r) for r in linkage.candidate_pairs(table, 0.8).collect()}
+    assert (names[0], copy) in pairs
+    assert len(pairs) < 0.01 * 400 * 401 / 2
+
+
 @pytest.mark.parametrize("folder", table_folders())
 def test_entities_are_connected_components(spark, folder):
     ids = set()
