@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from .common import Workspace, key_groups, mix, slices
 from .shingle_join import connect
 
-TABLES = 10
+#: Share of the pairs right at the threshold that may meet in no table, whatever the number of vectors.
+MISSED = 1e-4
 PROBES = 3
 #: Vectors of one bucket that are compared with each other at a time.
 BLOCK = 128
@@ -80,11 +81,29 @@ def buckets(x: np.ndarray, table: int, hashes: int) -> np.ndarray:
     return np.array(found).T.view(np.int64)
 
 
-def _index(hashes: int, width: int):
+def tables_for(hashes: int, width: int, cosine: float) -> int:
+    """How many tables leave ``MISSED`` of the pairs at ``cosine`` apart.
+
+    Longer buckets part more pairs, so they need more tables.  How often one
+    table brings a pair together is counted on random pairs at that cosine.
+    """
+    order = np.random.default_rng(7)
+    a, b = order.normal(size=(2, 4096, width))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b /= np.linalg.norm(b, axis=1)[:, None]
+    cosine = min(max(cosine, 0.0), 1.0)
+    b = cosine * a + math.sqrt(1 - cosine ** 2) * b
+    met = [(buckets(a, t, hashes)[:, :, None] == buckets(b, t, hashes)[:, None, :]).any(axis=(1, 2)) for t in range(4)]
+    share = min(max(float(np.mean(met)), 1e-4), 1 - MISSED)
+    return math.ceil(math.log(MISSED) / math.log(1 - share))
+
+
+def _index(hashes: int, width: int, tables: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 2048):
             x, good = unit_vectors(part.column(1).to_pylist(), width)
-            keys = np.concatenate([buckets(x, t, hashes) for t in range(TABLES)], axis=1)
+            keys = np.concatenate([buckets(x, t, hashes) for t in range(tables)], axis=1)
             keys = [np.unique(k) if ok else [] for k, ok in zip(keys, good)]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([v.tobytes() if ok else None for v, ok in zip(x, good)], pa.binary()),
@@ -149,8 +168,9 @@ def near_vectors(rows: DataFrame, cosine: float = 0.9) -> DataFrame:
     width = max(size.width or 1, 2)
     # As many hashes a bucket as leave about one unlike vector in it.
     hashes = max(1, math.ceil(math.log(max(size.n, 2)) / math.log(2 * width)))
+    tables = tables_for(hashes, width, cosine)
     with Workspace(rows.sparkSession, "vectors") as space:
-        index = space.save(rows.mapInArrow(_index(hashes, width), "vec_id long, unit binary, keys array<long>"), "index")
+        index = space.save(rows.mapInArrow(_index(hashes, width, tables), "vec_id long, unit binary, keys array<long>"), "index")
         # Equal vectors are compared once and count as often as they occur.
         distinct = space.save(index.where("unit is not null and vec_id is not null").groupBy("unit").agg(
             F.min("vec_id").alias("head"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")), "distinct")
