@@ -35,7 +35,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                     "sub sup time tt u var wbr".split())
 #: Elements, and words in their class, id or role, that are no part of an article.
-_ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
+_ASIDE_TAGS = frozenset("head nav footer aside button select menu".split())
 _ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                          "cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo related "
                          "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
@@ -43,33 +43,76 @@ _ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb
 
 @dataclass
 class Piece:
-    """A run of text with the elements around it, outermost first."""
+    """A run of text with the elements around it, outermost first.
+
+    ``marked`` has the number, depth and tag of each one whose marks may set it
+    aside; ``landmark`` is the depth of the innermost unmarked headline, article
+    or main element, or -1.
+    """
 
     path: tuple[str, ...]
     text: str
     aside: bool
+    marked: tuple[tuple[int, int, str], ...] = ()
+    landmark: int = -1
 
 
-def _signature(tag: str, attributes: str) -> tuple[str, bool]:
-    """The tag with its class, id and role; whether that marks a part outside the article."""
+def _signature(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The tag with its class, id and role; whether the tag, and whether a mark, says that it is no part of an article."""
     marks = " ".join(a or b or c for a, b, c in _MARKS.findall(attributes)) if "=" in attributes else ""
     words = re.findall(r"[a-z]+", marks.lower())
-    return " ".join([tag, *words]), tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
+    marked = tag not in ("html", "body") and (tag in ("form", "dialog") or not _ASIDE_WORDS.isdisjoint(words))
+    return " ".join([tag, *words]), tag in _ASIDE_TAGS, marked
 
 
-def pieces_of(page: str) -> Iterator[Piece]:
+def _settle(pieces: list[Piece]) -> list[Piece]:
+    """Sets pieces aside by the marks around them, but for marks on an element that holds the article itself.
+
+    Such an element has more text than all that is left outside it, and the
+    page's headline or article element if there is one.
+    """
+    free = sum(len(p.text) for p in pieces if not p.aside and not p.marked)
+    held: Counter[tuple[int, int, str]] = Counter()
+    for p in pieces:
+        if not p.aside:
+            for element in p.marked:
+                held[element] += len(p.text)
+    around: set[tuple[int, int, str]] = set()
+    for element in sorted((e for e, n in held.items() if n > free), reverse=True):
+        number, depth, tag = element
+        inner = [p for p in pieces if not p.aside and element in p.marked
+                 and all(e in around for e in p.marked if e[0] > number)]
+        above = {e for e in inner[0].marked if e[0] < number} if inner else set()
+        outer = [p for p in pieces if not p.aside and element not in p.marked and above.issuperset(p.marked)]
+        leads = tag in ("article", "main") or any(p.landmark > depth for p in inner) or all(p.landmark < 0 for p in outer)
+        if leads and sum(len(p.text) for p in inner) > sum(len(p.text) for p in outer):
+            around.add(element)
+    for p in pieces:
+        p.aside = p.aside or not around.issuperset(p.marked)
+    return pieces
+
+
+def pieces_of(page: str) -> list[Piece]:
+    """The page's blocks of text in order, with those outside the article by their tags or marks set aside."""
+    return _settle(list(_blocks(page)))
+
+
+def _blocks(page: str) -> Iterator[Piece]:
     """The page's blocks of text in order, white space unified and references decoded.
 
     Elements left open end with the one around them.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, bool, bool, int]] = []
+    opened = 0
     buffer: list[str] = []
 
     def block() -> Iterator[Piece]:
         text = " ".join(html.unescape("".join(buffer)).split())
         buffer.clear()
         if text:
-            yield Piece(tuple(s for _, s, _ in stack), text, any(a for _, _, a in stack))
+            yield Piece(tuple(e[1] for e in stack), text, any(e[2] for e in stack),
+                        tuple((e[4], depth, e[0]) for depth, e in enumerate(stack) if e[3]),
+                        max((d for d, e in enumerate(stack) if e[0] in ("h1", "article", "main") and not e[3]), default=-1))
 
     for token in _TOKEN.finditer(page):
         tag = token[3]
@@ -88,7 +131,8 @@ def pieces_of(page: str) -> Iterator[Piece]:
         elif tag not in _VOID and not token[4].endswith("/"):
             if stack and stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or tag == "li" and stack and stack[-1][0] == "li":
                 stack.pop()
-            stack.append((tag, *_signature(tag, token[4])))
+            opened += 1
+            stack.append((tag, *_signature(tag, token[4]), opened))
     yield from block()
 
 
