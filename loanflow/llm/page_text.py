@@ -1,13 +1,12 @@
-"""Main text of web pages, through a wrapper inferred for each host.
-
-A host's pages come from templates.  A wrapper is a regular expression without
-alternatives over the pages' tokens: fixed tags and texts, text slots, optional
-groups and repeated groups.  It starts as one page, and is generalized by
-aligning it with more pages of the host: texts that differ become slots, tokens
-that only one side has become optional, and what follows itself is repeated.
-The element that holds most of the text in slots is the host's article; fixed
-texts outside it and parts that are marked as menus, adverts and the like are
-not.
+"""Main text of web pages, through wrappers inferred for each host.
+
+A host's pages come from templates.  A wrapper describes one layout: the places
+where its pages have text, by the elements around them, and the texts that most
+of its pages have in the same place.  Wrappers are counted from all pages of a
+host, so they don't depend on the pages' order or number.  The element that
+holds most of the other text is the layout's article.  A page's text is what its
+article has beyond the wrapper's fixed texts, without parts that are marked as
+menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -15,18 +14,20 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from difflib import SequenceMatcher
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Workspace
+from .common import Workspace, slices
 
-#: Pages a wrapper is inferred from, about; every page is extracted.
-PAGES_PER_HOST = 24
+#: Unlike pages that must share a text before it counts as the template's: two may just quote each other.
+LEAST_PAGES = 3
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.DOTALL | re.IGNORECASE)
@@ -34,6 +35,8 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                     "sub sup time tt u var wbr".split())
+#: Elements that are part of a text.
+_TEXT_TAGS = frozenset("p li ul ol dl dt dd h1 h2 h3 h4 h5 h6 table thead tbody tr td th blockquote pre".split())
 #: Elements, and words in their class, id or role, that are no part of an article.
 _ASIDE_TAGS = frozenset("head nav footer aside button select menu".split())
 _ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -136,76 +139,86 @@ def _blocks(page: str) -> Iterator[Piece]:
     yield from block()
 
 
-@dataclass
-class Node:
-    """One place of a wrapper: a text slot below a path, fixed while all pages agree on its text."""
+def _outline(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The elements of a path that hold blocks, without the block of text itself."""
+    at = next((i for i, s in enumerate(path) if s.split()[0] in _TEXT_TAGS), len(path))
+    return path[:at]
+
+
+def layout_of(pieces: list[Piece]) -> int:
+    """A number for the page's layout: its set of outlines, each as far as its last named or article element."""
+    outlines = set()
+    for path in {p.path for p in pieces}:
+        path = _outline(path)
+        while path and path[-1] in ("div", "section", "figure", "span"):
+            path = path[:-1]
+        outlines.add("\n".join(path))
+    return _number("\n\n".join(sorted(outlines)))
+
+
+def _number(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
+def place_of(piece: Piece) -> int:
+    """A number for the piece's text at its place in the wrapper."""
+    return _number("\n".join(piece.path) + "\n\n" + piece.text)
+
+
+def article_of(held: dict[tuple[str, ...], int]) -> tuple[str, ...]:
+    """Path of the innermost element with most of the text in slots, given each outline's; () if none stands out."""
+    sums: Counter[tuple[str, ...]] = Counter()
+    for path, length in held.items():
+        for depth in range(1, len(path) + 1):
+            sums[path[:depth]] += length
+    if not sums:
+        return ()
+    most = max(sums.values())
+    path = max((p for p in sums if sums[p] >= 0.8 * most), key=lambda p: (len(p), sums[p], p))
+    return path if path[-1].split()[0] not in ("html", "body") else ()
 
-    path: tuple[str, ...]
-    text: str | None
-    aside: bool
-    repeated: bool = False
-    optional: bool = False
-    pages: int = 1
-    length: int = field(default=0)
-
-
-def folded(page: str) -> list[Node]:
-    """A page as a wrapper of its own, with neighbouring blocks of one path as one repeated group."""
-    nodes: list[Node] = []
-    for piece in pieces_of(page):
-        if nodes and nodes[-1].path == piece.path:
-            nodes[-1].repeated, nodes[-1].text = True, None
-            nodes[-1].length += len(piece.text)
-        else:
-            nodes.append(Node(piece.path, piece.text, piece.aside, length=len(piece.text)))
-    return nodes
-
-
-def generalize(wrapper: list[Node], page: list[Node]) -> list[Node]:
-    """The wrapper that both the old wrapper's pages and the new page fit."""
-    matcher = SequenceMatcher(None, [n.path for n in wrapper], [n.path for n in page], autojunk=False)
-    merged: list[Node] = []
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            for old, new in zip(wrapper[a:b], page[c:d]):
-                merged.append(Node(old.path, old.text if old.text == new.text else None, old.aside,
-                                   old.repeated or new.repeated, old.optional, old.pages + 1, old.length + new.length))
-        else:
-            for node in [*wrapper[a:b], *page[c:d]]:
-                node.optional = True
-                merged.append(node)
-    return merged
-
-
-def infer(pages: list[str]) -> list[Node]:
-    wrapper: list[Node] = []
-    for i, page in enumerate(pages):
-        wrapper = generalize(wrapper, folded(page)) if i else folded(page)
-    return wrapper
-
-
-def article_of(wrapper: list[Node]) -> str:
-    """Signature of the innermost element that holds most of the text in slots, '' if none stands out."""
-    held: Counter[tuple[str, ...]] = Counter()
-    for node in wrapper:
-        if not node.aside and (node.text is None or node.pages == 1):
-            for depth in range(1, len(node.path) + 1):
-                held[node.path[:depth]] += node.length
-    if not held:
-        return ""
-    most = max(held.values())
-    path = max((p for p in held if held[p] >= 0.8 * most), key=lambda p: (len(p), held[p]))
-    while path and path[-1].split()[0] in ("p", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "table", "tr", "td",
-                                           "blockquote", "pre"):
-        path = path[:-1]
-    return path[-1] if path and path[-1].split()[0] not in ("html", "body") else ""
-
-
-def extract(page: str, article: str) -> str:
-    """The page's text inside ``article`` elements, or all of it if the page has none, without parts set aside."""
-    kept = [p for p in pieces_of(page) if not p.aside]
-    inside = [p for p in kept if article in p.path] if article else []
-    return " ".join(p.text for p in inside or [p for p in kept if not any(s.split()[0] == "header" for s in p.path)])
+
+def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's layout, a number for all its text, and its texts with their places."""
+    for part in slices(batches):
+        pages = [pieces_of(page) for page in part.column(3).to_pylist()]
+        kept = [[p for p in pieces if not p.aside] for pieces in pages]
+        flat = [p for own in kept for p in own]
+        found = pa.StructArray.from_arrays(
+            [pa.array([place_of(p) for p in flat], pa.int64()), pa.array(["\n".join(_outline(p.path)) for p in flat], pa.string()),
+             pa.array([p.text for p in flat], pa.string())], ["place", "outline", "text"])
+        ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [*part.columns[:3], pa.array([layout_of(p) for p in pages], pa.int64()),
+             pa.array([_number("\n".join(p.text for p in own)) for own in kept], pa.int64()),
+             pa.ListArray.from_arrays(pa.array(ends), found)], ["page_id", "url", "host", "layout", "whole", "pieces"])
+
+
+def _articles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        found = [article_of({tuple(s["outline"].split("\n")): s["length"] for s in slots if s["outline"]}) for slots in frame.slots]
+        yield frame.drop(columns="slots").assign(article=["\n".join(path) for path in found])
+
+
+def wrappers_of(parsed: DataFrame) -> DataFrame:
+    """``(host, layout, fixed, article)`` from all pages: each layout's fixed texts and the path of its article.
+
+    A text is fixed if most of the layout's pages have it in the same place.
+    Pages with all text alike count once, so copies of an article don't make it
+    part of the template.
+    """
+    key = ["host", "layout"]
+    texts = parsed.select(*key, "whole", F.explode("pieces").alias("p")).select(
+        *key, "whole", "p.place", "p.outline", F.length("p.text").alias("length")).distinct()
+    sizes = parsed.select(*key, "whole").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("pages"))
+    nodes = texts.groupBy(*key, "place", "outline", "length").agg(F.count(F.lit(1)).alias("n")).join(sizes, key) \
+        .withColumn("is_fixed", (F.col("n") >= LEAST_PAGES) & (2 * F.col("n") > F.col("pages")))
+    outlines = nodes.groupBy(*key, "outline").agg(
+        F.sum(F.when(F.col("is_fixed"), 0).otherwise(F.col("n") * F.col("length"))).alias("length"),
+        F.collect_list(F.when(F.col("is_fixed"), F.col("place"))).alias("fixed"))
+    return outlines.groupBy(*key).agg(
+        F.flatten(F.collect_list("fixed")).alias("fixed"), F.collect_list(F.struct("outline", "length")).alias("slots")) \
+        .mapInPandas(_articles, "host string, layout long, fixed array<long>, article string")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -215,25 +228,20 @@ def main_texts(pages: DataFrame) -> DataFrame:
     url are taken as one host.  Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/:?#]*)", 1))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     with Workspace(pages.sparkSession, "pages") as space:
-        sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-        every = F.greatest(F.floor(F.col("n") / PAGES_PER_HOST), F.lit(1))
-        sample = rows.join(sizes, "host").where(F.pmod(F.xxhash64("page_id", "url"), every) == 0).select("host", "page_id", "html")
-
-        def wrap(frame: pd.DataFrame) -> pd.DataFrame:
-            ordered = frame.sort_values(["page_id", "html"])
-            return pd.DataFrame({"host": frame.host[:1], "article": [article_of(infer(list(ordered.html[:2 * PAGES_PER_HOST])))]})
-
-        wrappers = space.save(sample.groupBy("host").applyInPandas(wrap, "host string, article string"), "wrappers", keep=True)
-
-    def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [extract(h, a or "") for h, a in zip(frame.html, frame.article)]
-            yield pd.DataFrame({"page_id": frame.page_id, "url": frame.url, "text": found, "n_chars": list(map(len, found))})
-
-    return rows.join(wrappers, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "article").mapInPandas(
-        texts, "page_id long, url string, text string, n_chars long")
+        parsed = space.save(rows.mapInArrow(
+            _parsed, "page_id long, url string, host string, layout long, whole long, "
+                     "pieces array<struct<place: long, outline: string, text: string>>"), "parsed", keep=True)
+        wrappers = space.save(wrappers_of(parsed), "wrappers", keep=True)
+    article = F.concat("article", F.lit("\n"))
+    inside = F.filter("pieces", lambda p: (F.col("article") != "") & F.concat(p["outline"], F.lit("\n")).startswith(article))
+    # A page without its layout's article gives all its text but for headers.
+    rest = F.filter("pieces", lambda p: ~p["outline"].rlike(r"(^|\n)header( |\n|$)"))
+    slots = F.filter(F.when(F.size(inside) > 0, inside).otherwise(rest), lambda p: ~F.array_contains("fixed", p["place"]))
+    text = F.coalesce(F.array_join(F.transform(slots, lambda p: p["text"]), " "), F.lit(""))
+    return parsed.join(wrappers, ["host", "layout"], "left").select("page_id", "url", text.alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
