@@ -4,9 +4,11 @@ Three shapes are always reported: values assigned to a telling name, access key
 ids, and long hexadecimal runs.  Other long strings are tested for randomness.
 The encoding that a string's characters fit gives its alphabet; a chi-squared
 test compares the characters' counts with a uniform draw from it, a runs test
-and the serial correlation look at their order.  Strings that a test shows not
+and the serial correlation look at their order.  In strings without digits, which
+may be words or names, capitals must also be about as frequent as small letters.
+Strings that a test shows not
 to be random are set aside, with the false-discovery rate controlled among
-strings of like length; what is left is reported.  All work is done by DataFrame
+strings of like length, with and without digits apart; what is left is reported.  All work is done by DataFrame
 functions.
 """
 
@@ -25,7 +27,8 @@ PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16
 LEAST_ASSIGNED = 12
 #: Share of non-random strings, among those set aside, that may be random.
 FALSE_DISCOVERIES = 0.05
-_ENCODINGS = (("[0-9]+", 10), ("[0-9a-f]+|[0-9A-F]+", 16), ("[A-Z2-7]+=*", 32), ("[0-9a-z]+|[0-9A-Z]+", 36))
+_ENCODINGS = (("[0-9]+", 10), ("[0-9a-f]+|[0-9A-F]+", 16), ("[A-Z2-7]+=*", 32), ("[0-9a-z]+|[0-9A-Z]+", 36),
+              ("[A-Za-z]+", 52))
 
 
 def _spans(text: str, kind: str) -> Column:
@@ -57,7 +60,8 @@ def _upper_tail(z: Column) -> Column:
 def randomness(candidates: DataFrame) -> DataFrame:
     """Adds ``p``: how likely random characters would look as little random as ``value``.
 
-    The least of three tests' probabilities, times three.
+    The least of the tests' probabilities, times their number: three, and a
+    fourth for strings without digits, on their share of capitals.
     """
     alphabet = F.lit(64)
     for pattern, size in reversed(_ENCODINGS):
@@ -82,18 +86,21 @@ def randomness(candidates: DataFrame) -> DataFrame:
     deviation = F.sqrt(F.greatest(pairs * (pairs - F.col("n")) / (F.col("n") * F.col("n") * (F.col("n") - 1)), F.lit(1e-9)))
     ordered = F.abs(F.col("runs") - 1 - pairs / F.col("n")) / deviation
     serial = F.abs(F.col("serial") / F.greatest("variance", F.lit(1e-9))) * F.sqrt("n")
-    p = F.least(_upper_tail(uniform), 2 * _upper_tail(ordered), 2 * _upper_tail(serial)) * 3
+    p = F.least(_upper_tail(uniform), 2 * _upper_tail(ordered), 2 * _upper_tail(serial))
+    capitals, letters = (F.length(F.regexp_replace("value", f"[^{kept}]", "")) for kept in ("A-Z", "A-Za-z"))
+    cases = F.abs(2 * capitals - letters) / F.sqrt(F.greatest(letters, F.lit(1)))
+    p = F.when(F.col("value").rlike("[0-9]"), p * 3).otherwise(F.least(p, 2 * _upper_tail(cases)) * 4)
     return rows.select(*candidates.columns, F.least(p, F.lit(1.0)).alias("p"))
 
 
 def random_strings(space: Workspace, candidates: DataFrame) -> DataFrame:
     """The candidates that no test shows to be other than random.
 
-    Benjamini-Hochberg control within each doubling of length.  Probabilities
+    Benjamini-Hochberg control within each doubling of length, with and without digits.  Probabilities
     are counted in steps of a tenth of their logarithm, so the ranking is over
     a few hundred rows whatever the number of strings.
     """
-    tested = space.save(randomness(candidates).withColumn("lengths", F.floor(F.log2(F.length("value") + 0.0))).withColumn(
+    tested = space.save(randomness(candidates).withColumn("lengths", F.floor(F.log2(F.length("value") + 0.0)) * 2 + F.col("value").rlike("[0-9]").cast("int")).withColumn(
         "step", F.ceil(10 * F.log(F.greatest("p", F.lit(1e-12))))), "tested")
     steps = tested.groupBy("lengths", "step").agg(F.count(F.lit(1)).alias("n"))
     upto = Window.partitionBy("lengths").orderBy("step")
@@ -115,7 +122,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     with Workspace(docs.sparkSession, "secrets") as space:
         assigned = F.filter(_spans("text", "assign"), lambda s: F.length(
             F.regexp_extract(s["value"], ASSIGN, 2)) >= LEAST_ASSIGNED)
-        mixed = F.filter(_spans("text", "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
+        mixed = F.filter(_spans("text", "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
+                         | s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]"))
         found = space.save(docs.select("doc_id", F.xxhash64("text").alias("print"), F.concat(
             assigned, _spans("text", "access"), _spans("text", "hex")).alias("base"), mixed.alias("other")), "found")
         # A string inside a known shape is that shape's.
