@@ -1,8 +1,8 @@
 """Document quality: a linear classifier over Naive Bayes scaled n-gram indicators.
 
-A document's n-grams are those of its words' forms: letter case, the marks a
-word ends in, whether it repeats the word before.  They describe how a text is
-written in any language.  Indicators, one for each n-gram and each level its
+A document's n-grams are those of its words and of their forms: letter case, the
+marks a word ends in, whether it repeats the word before.  Forms describe how a
+text is written in any language, words what it is about.  Indicators, one for each n-gram and each level its
 share of the text reaches, are scaled by the log ratio of their counts in the
 two classes.  A linear model with hinge loss is then fitted by dual coordinate
 descent, and its margin is mapped to a probability.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import fold_of, mix, slices, text_bytes, word_hashes
+from .common import LOWER, fold_of, mix, slices, text_bytes, word_hashes
 from .labelled import FOLDS, class_weights, fit_once, labelled_sample, logistic, probability
 
 BUCKETS = 1 << 16
@@ -31,29 +31,33 @@ _LETTER[65:91] = 2
 _LETTER[48:58] = 3
 
 
-def word_forms(text: bytes) -> np.ndarray:
-    """For each word a number for its form: first and second letter's kind, last byte if a mark, repetition."""
+def word_forms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each word a number for its form, and one for the word itself with A-Z in lower case.
+
+    The form is the first and second letter's kind, the last bytes if marks, and repetition.
+    """
     words = text.split()
     if not words:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     ends = np.frombuffer(b"".join([w[:1] + w[1:2].ljust(1) + w[-2:].rjust(2) for w in words]), np.uint8).reshape(-1, 4)
     first, second = _LETTER[ends[:, 0]], _LETTER[ends[:, 1]]
     marks = np.where(_LETTER[ends[:, 2:]] > 0, 0, ends[:, 2:]).astype(np.uint64)
     hashes = word_hashes(words)
     again = np.r_[False, hashes[1:] == hashes[:-1]]
-    return first + _U(4) * second + _U(16) * again + _U(32) * marks[:, 0] + _U(8192) * marks[:, 1]
+    forms = first + _U(4) * second + _U(16) * again + _U(32) * marks[:, 0] + _U(8192) * marks[:, 1]
+    return forms, word_hashes(text.translate(LOWER).split())
 
 
 def features(text: bytes) -> np.ndarray:
     """Distinct indicator numbers of a whole text."""
-    forms = word_forms(text)
+    forms, words = word_forms(text)
     found = [np.array([mix(np.array([len(forms).bit_length()], np.uint64))[0] % _U(BUCKETS)])]
-    for n in (1, 2, 3):
-        if len(forms) < n:
-            break
-        gram = np.full(len(forms) - n + 1, n, np.uint64)
+    for kind, units, n in [(0, forms, 1), (0, forms, 2), (0, forms, 3), (8, words, 1), (8, words, 2)]:
+        if len(units) < n:
+            continue
+        gram = np.full(len(units) - n + 1, kind + n, np.uint64)
         for i in range(n):
-            gram = mix(gram + forms[i:i + len(gram)])
+            gram = mix(gram + units[i:i + len(gram)])
         values, counts = np.unique(gram, return_counts=True)
         reached = (counts / len(gram))[:, None] > LEVELS
         at, level = np.nonzero(reached)
