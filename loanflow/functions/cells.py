@@ -6,6 +6,8 @@ whole-stage code generation and work the same on batches and streams.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often it is used.
+
+    Without this, each use repeats the value's whole expression in the plan.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def strip_space(c) -> Column:
     """Removes outer whitespace of any kind (``trim`` leaves tabs and newlines)."""
     return F.regexp_replace(_col(c), _OUTER_WHITESPACE, "")
@@ -63,16 +73,26 @@ def _pad_expr(c: Column, width: int) -> Column:
     return F.concat(sign, padded)
 
 
-def _decimal(c) -> Column:
-    return _col(c).try_cast("decimal(38,6)")
+# Sign, digits before and after the point, and exponent of a number.
+_NUMBER = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,4}))?\z"
 
 
 def whole_number(c) -> Column:
-    """The value of text holding a whole number, as DECIMAL(38,0), else NULL."""
-    d = _decimal(c)
-    # The decimal is rounded to six places, so a fraction is looked for in the text.
-    fraction = _col(c).cast("string").rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\s*\z")
-    return F.when((d == F.floor(d)) & ~fraction, d.cast("decimal(38,0)"))
+    """The value of text holding a whole number, as DECIMAL(38,0), else NULL.
+
+    Outer whitespace, a fraction of zeros and an exponent are allowed: ``12.0``
+    and ``1.2e1`` are 12, while ``1e-7`` and ``12.0000001`` are no whole numbers.
+    """
+    def value(text: Column) -> Column:
+        parts = F.array(*[F.regexp_extract(text, _NUMBER, i) for i in (1, 2, 3)])
+        return once(parts, lambda p: F.when(whole(F.length(p[0]), F.concat(p[0], p[1]), p[2]), text.try_cast("decimal(38,6)")))
+
+    def whole(before: Column, digits: Column, exponent: Column) -> Column:
+        # Digits after the point, once moved by the exponent, must all be zeros.
+        used = F.length(F.rtrim(digits, F.lit("0")))
+        return (digits != "") & ((used == 0) | (used <= before + F.coalesce(exponent.try_cast("int"), F.lit(0))))
+
+    return once(strip_space(c), value).cast("decimal(38,0)")
 
 
 def whole_digits(c) -> Column:
@@ -83,8 +103,7 @@ def whole_digits(c) -> Column:
 def pad_id(c) -> Column:
     """A school id: a whole number's digits zero-padded to 8, other text as is."""
     c = _col(c)
-    digits = whole_digits(c)
-    return F.when(digits.isNotNull(), _pad_expr(digits, ID_WIDTH)).otherwise(c)
+    return once(whole_digits(c), lambda digits: F.when(digits.isNotNull(), _pad_expr(digits, ID_WIDTH)).otherwise(c))
 
 
 def school_key(c="ope_id") -> Column:
@@ -105,7 +124,8 @@ def parse_number(c, fill=0) -> Column:
 
 def to_integer(c, dtype: str) -> Column:
     """Text holding a whole number to ``int`` or ``bigint``; anything else NULL."""
-    return whole_number(c).try_cast(dtype)
+    # Most texts are plain digits, which need no closer look.
+    return F.coalesce(_col(c).try_cast(dtype), whole_number(c).try_cast(dtype))
 
 
 def is_footer(c="school_name") -> Column:

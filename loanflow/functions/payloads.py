@@ -12,16 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import IDENTITY_FIELDS, LEGACY_KEYS, RECORD_SCHEMA
+from ..schema import LEGACY_KEYS, RECORD_SCHEMA
 from .cells import pad_id, to_integer, whole_digits
 
 # Every record field and legacy key, read as raw JSON text.
 RAW_FIELDS = [f.name for f in RECORD_SCHEMA.fields] + list(LEGACY_KEYS.values())
-RAW_RECORD = T.StructType([T.StructField(name, T.StringType()) for name in RAW_FIELDS])
-RAW_PAYLOAD = T.ArrayType(RAW_RECORD)
+# A field of our own, by which a parse shows that it got to the end of the text.
+END_MARK = "_end_of_payload"
+RAW_RECORD = T.StructType([T.StructField(name, T.StringType()) for name in [*RAW_FIELDS, END_MARK]])
 
-# Parser options: accept NaN, keep the array schema strict otherwise.
-PARSE_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+# Parser options: accept NaN, keep to the standard otherwise.
+PARSE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 # JSON's bare NaN as the parser renders it; a text "NaN" comes without the quotes.
 _MISSING = ('"NaN"',)
@@ -37,27 +38,42 @@ def is_complete_json(text: Column) -> Column:
     """Whether the text is valid UTF-8 and one JSON value, with nothing before or after it.
 
     A bare NaN counts as a value.  The parser ignores what follows a value, so the
-    text must also parse as an array's only element and as a member of an object.
+    text is read as the first of an array's two elements, and the second must come back.
     """
     plain = F.regexp_replace(text, r"\bNaN\b", "null")
-    return F.is_valid_utf8(text) & F.try_parse_json(F.concat(F.lit("["), plain, F.lit("]"))).isNotNull() \
-        & F.try_parse_json(F.concat(F.lit('{"v":'), plain, F.lit("}"))).isNotNull()
+    both = F.from_json(F.concat(F.lit("["), plain, F.lit(f',"{END_MARK}"]')), T.ArrayType(T.StringType()),
+                       {**PARSE_OPTIONS, "allowNonNumericNumbers": "false"})
+    return F.is_valid_utf8(text) & F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == END_MARK), F.lit(False))
 
 
 def parse_payload(text: Column) -> Column:
     """``array<struct>`` of raw text fields; a single object gives one element.
 
-    NULL when the text is not JSON or not an object or array of objects; an
-    element is NULL when the array holds something other than an object.
+    NULL unless the whole text is JSON and an object or an array of objects.  The
+    text is parsed once, together with a closing mark that must come back.  If a key
+    is repeated in a record, its last value counts.
     """
-    return F.when(is_complete_json(text), F.from_json(text, RAW_PAYLOAD, PARSE_OPTIONS))
+    single = text.rlike(r"^\s*\{")
+    wrapped = F.concat(F.when(single, F.lit("[[")).otherwise(F.lit("[")), text, F.when(single, F.lit("]")).otherwise(F.lit("")),
+                       F.lit(f',[{{"{END_MARK}":"1"}}]]'))
+    parsed = F.from_json(wrapped, T.ArrayType(T.ArrayType(RAW_RECORD)), PARSE_OPTIONS)
+
+    def complete(p: Column) -> Column:
+        records = F.get(p, F.lit(0))
+        return ((F.size(p) == 2) & (F.get(F.get(p, F.lit(1)), F.lit(0))[END_MARK] == "1")
+                & (~single | (F.size(records) == 1)) & ~F.exists(records, lambda r: r.isNull()))
+
+    # The parser takes infinite numbers along with NaN; they are no JSON.
+    infinite = text.contains("Infinity") | text.contains("-INF") | text.contains("+INF")
+    strict = F.is_valid_utf8(text) & (~infinite | is_complete_json(text))
+    # As the element of an array, the parse is evaluated once, however often it is looked at.
+    return F.when(strict, F.get(F.get(F.filter(F.array(parsed), complete), F.lit(0)), F.lit(0)))
 
 
 def payload_status(value: Column, text: Column, parsed: Column) -> Column:
     """NULL for a valid message, else why it is not: ``null_value``, ``not_json`` or ``bad_shape``."""
     return (F.when(value.isNull(), F.lit("null_value"))
-            .when(parsed.isNull(), F.when(is_complete_json(text), F.lit("bad_shape")).otherwise(F.lit("not_json")))
-            .when(F.exists(parsed, lambda r: r.isNull()), F.lit("bad_shape")))
+            .when(parsed.isNull(), F.when(is_complete_json(text), F.lit("bad_shape")).otherwise(F.lit("not_json"))))
 
 
 def _present(c: Column) -> Column:
@@ -88,34 +104,42 @@ def sent_timestamp(c: Column) -> Column:
     return F.when(sign == "+", local - ahead).when(sign == "-", local + ahead).otherwise(local)
 
 
-def typed_record(raw: Column) -> Column:
-    """The 27-field typed record from one raw element.
+INTEGER_FIELDS = [f.name for f in RECORD_SCHEMA.fields if isinstance(f.dataType, (T.IntegerType, T.LongType))]
+
 
-    Legacy ``nan_*`` keys fill the identity fields they stand for.  Whole
-    numbers (``12``, ``12.0``) fill integer fields; other values give NULL.
+def integer_values(raw: Column) -> Column:
+    """The values of a raw element's ``INTEGER_FIELDS``, as one array.
+
+    The rule runs over the array, not once for each field, which keeps the generated code
+    small enough to be compiled.  Whole numbers (``12``, ``12.0``) count; other values give NULL.
+    """
+    return F.transform(F.array(*[raw[name] for name in INTEGER_FIELDS]), lambda text: to_integer(text, "bigint"))
+
+
+def typed_record(raw: Column, integers: Column) -> list[Column]:
+    """The 27 typed fields of one raw element and its ``integer_values``.
+
+    Legacy ``nan_*`` keys fill the identity fields they stand for.
     ``ope_id`` is zero-padded to 8 when it is a whole number, ``zip_code``
     keeps its digits, and text is kept as sent.
     """
     fields = []
     for f in RECORD_SCHEMA.fields:
         name = f.name
-        text = raw[name]
-        if name in LEGACY_KEYS:
-            text = F.coalesce(_present(text), _present(raw[LEGACY_KEYS[name]]))
-        else:
-            text = _present(text)
-        if name == "ope_id":
-            value = pad_id(text)
-        elif name == "zip_code":
-            value = _zip(text)
-        elif name in IDENTITY_FIELDS:
-            value = text
-        elif isinstance(f.dataType, T.TimestampNTZType):
-            value = sent_timestamp(text)
+        if name in INTEGER_FIELDS:
+            value = F.get(integers, F.lit(INTEGER_FIELDS.index(name))).try_cast(f.dataType)
         else:
-            value = to_integer(text, f.dataType.simpleString())
-        fields.append(value.cast(f.dataType).alias(name))
-    return F.struct(*fields)
+            value = _present(raw[name])
+            if name in LEGACY_KEYS:
+                value = F.coalesce(value, _present(raw[LEGACY_KEYS[name]]))
+            if name == "ope_id":
+                value = pad_id(value)
+            elif name == "zip_code":
+                value = _zip(value)
+            elif isinstance(f.dataType, T.TimestampNTZType):
+                value = sent_timestamp(value)
+        fields.append(value.alias(name))
+    return fields
 
 
 def legacy_flags(raw: Column) -> Column:

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import flow, intake, streams, topic
-from .plans.lake import linkage, models, quality, records, sketches, totals
+from .plans import flow, intake, landings, periods, streams, topic
+from .plans.lake import history, linkage, models, quality, records, sketches, totals, versions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,6 +23,9 @@ _MODULES = {
     "lake records": (records, ["loan_amount_percentiles_by_program", "duplicate_lake_records",
                                "dedupe_lake_records", "upsert_school_snapshot", "lake_version_diff",
                                "reload_serving_table"]),
+    "lake history": (history, ["school_identity_history", "merge_into_school_snapshot", "refresh_state_metrics",
+                               "preview_rows"]),
+    "lake versions": (versions, ["compact_lake_by_month", "repair_missing_states", "export_legacy_names"]),
     "sketches": (sketches, ["approx_distinct_schools_by_state", "approx_loan_amount_percentiles",
                             "heavy_hitter_states", "sample_schools_by_state"]),
     "linkage": (linkage, ["school_entity_resolution", "near_duplicate_school_names"]),
@@ -37,6 +40,9 @@ _MODULES = {
                         "number_rows_in_file_order", "reconcile_sheet_footer_totals", "union_workbooks_by_name",
                         "clean_workbooks", "count_rows_by_stage", "award_period_state_totals",
                         "cleaning_manifest"]),
+    "landings": (landings, ["incremental_workbook_intake"]),
+    "periods": (periods, ["school_year_over_year", "schools_reported_twice", "settle_period_figures",
+                          "school_reporting_gaps", "ffel_direct_split"]),
     "streams": (streams, ["stream_messages_to_lake", "replay_topic_to_new_version", "archive_raw_messages",
                           "preview_raw_messages", "stream_messages_to_serving_table", "count_micro_batches",
                           "stream_running_state_totals", "stream_hourly_message_counts",

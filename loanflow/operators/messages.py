@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payloads import decode_payload, legacy_flags, parse_payload, payload_status, typed_record
-from ..schema import RECORD_FIELDS
+from ..functions.payloads import decode_payload, integer_values, legacy_flags, parse_payload, payload_status, typed_record
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Adds ``text`` (UTF-8 payload), ``parsed`` (raw records), ``status``
-    (NULL when valid) and ``records`` (record count of a valid message)."""
+    """Adds ``text`` (UTF-8 payload), ``parsed`` (raw records of a valid message),
+    ``status`` (NULL when valid) and ``records`` (record count of a valid message)."""
     text = decode_payload("value")
     with_text = messages.withColumn("text", text).withColumn("parsed", parse_payload(F.col("text")))
     status = payload_status(F.col("value"), F.col("text"), F.col("parsed"))
@@ -27,13 +26,14 @@ def explode_records(classified: DataFrame, keep: tuple[str, ...] = ("partition",
                     with_legacy: bool = False) -> DataFrame:
     """One row per record of each valid message: ``keep`` columns, ``position``
     (0-based index in the payload) and the 27 typed fields."""
-    valid = classified.where(F.col("status").isNull())
-    exploded = valid.select(*keep, F.posexplode("parsed").alias("position", "_raw"))
+    # Only valid messages have parsed records.  A filter before the explode, or the one that Spark
+    # adds to a plain explode, would parse each payload once more.
+    exploded = classified.select(*keep, F.posexplode_outer("parsed").alias("position", "_raw")) \
+        .where(F.col("position").isNotNull())
+    raw = exploded.withColumn("_integers", integer_values(F.col("_raw")))
     extra = [legacy_flags(F.col("_raw")).alias("legacy")] if with_legacy else []
-    typed = exploded.select(*keep, F.col("position").cast("int").alias("position"),
-                            typed_record(F.col("_raw")).alias("_rec"), *extra)
-    return typed.select(*keep, "position", *[F.col(f"_rec.{f}").alias(f) for f in RECORD_FIELDS],
-                        *(["legacy"] if with_legacy else []))
+    return raw.select(*keep, F.col("position").cast("int").alias("position"),
+                      *typed_record(F.col("_raw"), F.col("_integers")), *extra)
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -146,10 +146,15 @@ def body(grid):
 
 def cleaned(folder):
     """Expected records of clean_workbooks, without the run time."""
+    return [record for records in cleaned_by_file(folder).values() for record in records]
+
+
+def cleaned_by_file(folder):
+    """The same records, by the file that they come from."""
     readable, _, vocab, st = readable_grids(folder)
     counted = sum(1 for s in st.values() if s != "ignored")
     known = vocabulary_names(vocab)
-    out = []
+    out = defaultdict(list)
     fields = [f for f in RECORD_FIELDS if f not in ("processed_timestamp", "source_files_count")]
     for path, grid in readable.items():
         slots = {}
@@ -168,5 +173,5 @@ def cleaned(folder):
                     rec.append(int(number(cell)))
                 else:
                     rec.append(cell)
-            out.append(tuple(rec) + (counted,))
+            out[path].append(tuple(rec) + (counted,))
     return out

@@ -129,3 +129,16 @@ def test_profiles_match_plain_python(spark, folder):
     hours = topic.messages_per_hour(spark, folder).collect()
     assert sum(r.messages for r in hours) == len(msgs)
     assert sum(r.records for r in hours) == len(records)
+
+
+def test_repeated_keys_small_fractions_and_infinite_numbers(spark):
+    # Payloads made up for the test.
+    payloads = ['[{"x":1,"x":2,"state_code":"AL","state_code":"MA"}]', '[{"subsidized_recipients":1e-7,"source_files_count":1.2e1}]',
+                '[{"subsidized_recipients":Infinity}]', '[{"school_name":"see, Infinity"}]', '[{"a":1}],[{"a":2}]', '{"a":1},{"a":2}',
+                '[{"a":1},null]', 'null', '[{"a":1}]]']
+    c = classify_messages(_messages(spark, payloads))
+    assert [r.status for r in c.orderBy("offset").collect()] == [
+        None, None, "not_json", None, "not_json", "not_json", "bad_shape", "bad_shape", "not_json"]
+    rows = {r.offset: r for r in explode_records(c).collect()}
+    assert rows[0].state_code == "MA" and rows[3].school_name == "see, Infinity"
+    assert rows[1].subsidized_recipients is None and rows[1].source_files_count == 12

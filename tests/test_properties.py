@@ -77,3 +77,9 @@ def test_payload_parse_matches_plain_rules(spark, messages):
             typed = payload_rules.typed(rec)
             expected.append((0, i, j, *[typed[f] for f in RECORD_FIELDS]))
     assert got == sorted(expected)
+
+
+def test_ids_that_are_no_plain_digits(spark):
+    cases = {"0\x85": "00000000", "1e-7": "1e-7", "1.5e1": "00000015", "12.50": "12.50", "1200e-2": "00000012", "0e-9": "00000000",
+             "-12.0": "-0000012", ".": ".", "12\n": "00000012", "123456789.0": "123456789", "": "", "+5": "00000005"}
+    assert _spark_values(spark, list(cases), pad_id(F.col("v")).alias("x")) == list(cases.values())

@@ -89,7 +89,8 @@ def test_repeated_names_take_the_first_free_number(spark, small_dir):
 
 
 def test_csv_keeps_line_breaks_and_quotes(spark, tmp_path):
-    rows = [("NORTH\nCOLLEGE", "1"), ("A\r\nB", " x "), ('say "hi", \\', ""), (None, "0012")]
+    rows = [("NORTH\nCOLLEGE", "1"), ("A\r\nB", " x "), ('say "hi", \\', ""), (None, "0012"),
+            ("\\N", None), ("\\\\N", "\\N\n")]
     write_csv(spark.createDataFrame(rows, "a string, b string"), f"{tmp_path}/out")
     back = read_csv(spark, f"{tmp_path}/out", T.StructType.fromDDL("a string, b string"))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
