@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import flow, intake, landings, periods, streams, topic
+from .plans import flow, intake, landings, periods, salvage, streams, topic
 from .plans.lake import history, linkage, models, quality, records, sketches, totals, versions
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -40,6 +40,7 @@ _MODULES = {
                         "number_rows_in_file_order", "reconcile_sheet_footer_totals", "union_workbooks_by_name",
                         "clean_workbooks", "count_rows_by_stage", "award_period_state_totals",
                         "cleaning_manifest"]),
+    "salvage": (salvage, ["salvage_rejected_messages"]),
     "landings": (landings, ["incremental_workbook_intake"]),
     "periods": (periods, ["school_year_over_year", "schools_reported_twice", "settle_period_figures",
                           "school_reporting_gaps", "ffel_direct_split"]),

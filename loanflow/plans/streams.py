@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from ..schema import RECORD_FIELDS
 from ..session import work_dir
 from ..sources.tables import table_path
-from ..sources.topic import topic_stream
+from ..sources.topic import BATCH_BYTES, topic_stream
 from ..streaming import batches, state
 from ..streaming.lake import LakeLayout, job_stream_to_lake, run_until_caught_up, start_raw_archive
 
 
-def _topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic table as a stream; payloads stay in the tasks that read them."""
-    return topic_stream(spark, table_path(folder, "loan_messages"), max_files_per_trigger)
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic table as a stream, in micro-batches of bounded size; payloads stay in the tasks that read them."""
+    return topic_stream(spark, table_path(folder, "loan_messages"), max_bytes_per_trigger=BATCH_BYTES)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
