@@ -11,6 +11,7 @@ their rank among the pieces of equal length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -20,38 +21,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import Workspace, slices
+from .common import LOWER, Workspace, slices
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-#: Words whose ids a worker remembers; others are tokenized each time they occur.
+#: Words whose ids a worker remembers before it forgets those not used lately; twice as many at most.
 REMEMBERED_WORDS = 400_000
 #: Pieces of one length that are ranked together in a task, on average at most.
 RANKED_TOGETHER = 10_000
 
 
+#: A mark behind a letter or digit.
+_MARK_BEHIND_WORD = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W_].)")
+
+
+def parts(text: str) -> list[str]:
+    """The text in parts that are tokenized by themselves: words in lower case, and the marks behind them.
+
+    Two kinds of texts are only cut at spaces: those with combining characters, which may
+    join a small letter but not its capital (a capital i with a dot has one in lower case),
+    and those that may hold a special token.
+    """
+    data = text.encode()
+    # The first two bytes start the combining characters, and no other character has them.
+    if not any(mark in data for mark in (b"\xcc", b"\xcd", b"\xc4\xb0", b"<|")):
+        text = _MARK_BEHIND_WORD.sub(r" \g<0>", data.translate(LOWER).decode())
+    return text.replace("\n", " ").split(" ")
+
+
 class WordTokenizer:
-    """Token ids of whole texts, each distinct word tokenized once.
+    """Token ids of whole texts, each distinct word tokenized once as long as it is remembered.
 
-    For tokenizers that drop white space and never join words across it, a
-    text's ids are those of its space-separated words, one after another.
+    For tokenizers that ignore case, drop white space and never join words across it, or
+    words with marks, a text's ids are those of its parts, one after another.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {"": b""}
+        self._before: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self._known
-        new = [w for w in set().union(*words) if w not in known]
+        words = [parts(t) for t in texts]
+        known, before = self._known, self._before
+        missing = [w for w in set().union(*words) if w not in known]
+        new = [w for w in missing if w not in before]
+        known.update((w, before[w]) for w in missing if w in before)
         encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
-        if len(known) < REMEMBERED_WORDS:
-            known.update(found)
-            return [b"".join(map(known.__getitem__, w)) for w in words]
-        return [b"".join([known[x] if x in known else found[x] for x in w]) for w in words]
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        ids = [b"".join(map(known.__getitem__, w)) for w in words]
+        if len(known) > REMEMBERED_WORDS:  # words that aren't used again are forgotten the next time
+            self._before, self._known = known, {"": b""}
+        return ids
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -138,8 +160,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: in
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A document
     is its token ids and ``end_id``; a null text has only that.  Pieces are
     told apart by ``doc_id`` and ``start``; rows that repeat a doc_id are
-    packed each.  ``tokenizer`` is the path of a tokenizer file that drops
-    white space, readable by every worker.
+    packed each.  ``tokenizer`` is the path of a tokenizer file that ignores case
+    and drops white space, readable by every worker.
     """
     with Workspace(docs.sparkSession, "packing") as space:
         pieces = space.save(docs.select(F.col("doc_id").cast("long"), "text")
