@@ -60,6 +60,14 @@ class Workspace:
         self.drop(*[path.removeprefix(f"{self.root}/") for path in self._made])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The batches in short slices, so that few texts are Python objects at a time."""
     for batch in batches:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Workspace
+from .common import Workspace, free_name
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -95,9 +95,9 @@ def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) ->
     """The rows of ``docs`` in which no phrase of ``items`` occurs, with all their columns."""
     with Workspace(docs.sparkSession, "contamination") as space:
         matches = phrase_matches(space, docs, space.save(phrases_of(items, window), "phrases"), window)
-        hit = space.save(matches.where("exact").select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"))
-                         .distinct(), "hit", keep=True)
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_print")), "left_anti")
+        key = free_name(docs, "hit")
+        hit = space.save(matches.where("exact").select(F.struct("doc_id", "print").alias(key)).distinct(), "hit", keep=True)
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col(f"{key}.doc_id")) & (F.xxhash64("text") == F.col(f"{key}.print")), "left_anti")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:

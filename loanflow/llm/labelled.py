@@ -39,7 +39,9 @@ def fit_once(sample: DataFrame, fit) -> bytes:
             [("doc_id", pa.int64()), ("label", pa.int32()), ("text", pa.string())])).sort_by("doc_id")
         texts = [t or b"" for t in table["text"].cast(pa.binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array([fit(table["label"].to_numpy(), texts)], pa.binary())], ["model"])
-    return bytes(sample.repartition(1).mapInArrow(run, "model binary").collect()[0][0])
+    models = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    # Without a row there is no task that could fit.
+    return bytes(models[0][0]) if models else fit(np.zeros(0, np.int32), [])
 
 
 def logistic(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import Workspace
+from ..functions.cells import once
+from .common import Workspace, free_name
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -31,25 +32,15 @@ _ENCODINGS = (("[0-9]+", 10), ("[0-9a-f]+|[0-9A-F]+", 16), ("[A-Z2-7]+=*", 32),
               ("[A-Za-z]+", 52))
 
 
-def _spans(text: str, kind: str) -> Column:
-    """``(start, kind, end, value)`` of a pattern's matches, in code points.
-
-    What lies between the matches gives their places.
-    """
-    pattern = F.lit(PATTERNS[kind])
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    order = KINDS.index(kind)
-    spans = F.aggregate(
-        F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), found.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>").alias("all")),
-        lambda a, m: F.when(m["value"].isNull(), a).otherwise(F.struct(
-            (a["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("at"),
-            F.concat(a["all"], F.array(F.struct(
-                (a["at"] + F.length(m["gap"])).alias("start"), F.lit(order).alias("kind"),
-                (a["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("end"), m["value"].alias("value")))).alias("all"))),
-        lambda a: a["all"])
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    return F.when(F.col(text).rlike(PATTERNS[kind]), spans).otherwise(none)
+def _matches(text: str, kind: str) -> Column:
+    """``(kind, place, gap, value)`` of a pattern's matches: the characters since the match before, and the match."""
+    found = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)).alias("value"))
+    rows = F.transform(found, lambda m, i: F.struct(F.lit(KINDS.index(kind)).alias("kind"), i.alias("place"),
+                                                    F.length(m["gap"]).alias("gap"), m["value"].alias("value")))
+    none = F.array().cast("array<struct<kind:int,place:int,gap:int,value:string>>")
+    # What follows the last match has no value.
+    return F.when(F.col(text).rlike(PATTERNS[kind]), F.filter(rows, lambda m: m["value"].isNotNull())).otherwise(none)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -111,30 +102,48 @@ def random_strings(space: Workspace, candidates: DataFrame) -> DataFrame:
     return tested.join(limits, "lengths").where("limit is null or step > limit")
 
 
+def _telling(matches: DataFrame) -> DataFrame:
+    """Leaves out assigned values that are too short, and other strings that could hardly be keys."""
+    value = F.col("value")
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") | value.rlike("[a-z]") & value.rlike("[A-Z]")
+    assigned = F.length(F.regexp_extract("value", ASSIGN, 2)) >= LEAST_ASSIGNED
+    return matches.where(F.when(F.col("kind") == KINDS.index("random"), mixed)
+                         .when(F.col("kind") == KINDS.index("assign"), assigned).otherwise(True))
+
+
 def secret_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, print, spans)`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``spans`` are structs ``(start, kind, end, value)`` by start, then kind,
-    with ends exclusive and ``kind`` a position in ``KINDS``.  ``print`` is a
+    ``spans`` are structs ``(start, kind, end, value)`` by start, then kind, in code
+    points, with ends exclusive and ``kind`` a position in ``KINDS``.  ``print`` is a
     hash of the text.  Null texts are empty.  Other columns are ignored.
+
+    Matches are counted up and compared as rows, in windows over a text's own, so the
+    time grows with their number, not with its square.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    known = F.col("kind") < KINDS.index("random")
     with Workspace(docs.sparkSession, "secrets") as space:
-        assigned = F.filter(_spans("text", "assign"), lambda s: F.length(
-            F.regexp_extract(s["value"], ASSIGN, 2)) >= LEAST_ASSIGNED)
-        mixed = F.filter(_spans("text", "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
-                         | s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]"))
-        found = space.save(docs.select("doc_id", F.xxhash64("text").alias("print"), F.concat(
-            assigned, _spans("text", "access"), _spans("text", "hex")).alias("base"), mixed.alias("other")), "found")
+        found = space.save(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("print"),
+                                       F.concat(*[_matches("text", kind) for kind in KINDS]).alias("matches")), "found")
+        so_far = Window.partitionBy("row", "kind").orderBy("place")
+        placed = found.select("row", F.inline("matches")) \
+            .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")) \
+            .withColumn("start", F.col("end") - F.length("value"))
         # A string inside a known shape is that shape's.
-        free = F.filter("other", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-        candidates = found.where(F.size("other") > 0).select("doc_id", "print", F.explode(free).alias("s")) \
-            .select("doc_id", "print", "s", "s.value").distinct()
-        more = random_strings(space, candidates).groupBy("doc_id", "print").agg(F.collect_list("s").alias("more"))
-        same = found["doc_id"].eqNullSafe(more["doc_id"]) & (found["print"] == more["print"])
-        joined = found.join(more, same, "left").select(found["doc_id"], found["print"], F.array_sort(F.concat(
-            "base", F.coalesce("more", F.slice("base", 1, 0)))).alias("spans"))
-        return space.save(joined, "result", keep=True)
+        order = Window.partitionBy("row").orderBy("start", "kind")
+        before = F.max(F.when(known, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        after = F.min(F.when(known, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+        free = (F.coalesce("before", F.lit(0)) <= F.col("start")) & (F.coalesce("after", F.col("end")) >= F.col("end"))
+        spans = space.save(_telling(placed).withColumns({"before": before, "after": after}).where(known | free)
+                           .select("row", F.struct("start", "kind", "end", "value").alias("span")), "spans")
+        kind = F.col("span.kind")
+        candidates = spans.where(kind == KINDS.index("random")).select("row", "span", "span.value")
+        listed = spans.where(kind < KINDS.index("random")).unionByName(random_strings(space, candidates).select("row", "span")) \
+            .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
+        none = F.array().cast(listed.schema["spans"].dataType)
+        return space.save(found.join(listed, "row", "left").select(
+            "doc_id", "print", F.coalesce("spans", none).alias("spans")), "result", keep=True)
 
 
 def _listed(spans: Column) -> Column:
@@ -143,20 +152,46 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _cuts(spans: DataFrame) -> DataFrame:
+    """``(doc_id, print, cuts)``: the places that the spans cover, each as one ``(start, end)``, in order."""
+    order = Window.partitionBy("doc_id", "print").orderBy("start", "kind")
+    upto = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = spans.where(F.size("spans") > 0).select("doc_id", "print", F.inline("spans")).withColumn("upto", upto)
+    rows = rows.withColumn("cut", F.sum(F.when(F.col("start") < F.col("upto"), 0).otherwise(1)).over(order))
+    cuts = rows.groupBy("doc_id", "print", "cut").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return cuts.groupBy("doc_id", "print").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+
+
+#: Cuts that are made in one part of a text; finding a place in a text takes longer the further on it is.
+CUTS_TOGETHER = 500
+
+
+def _replaced(text: Column, cuts: Column, mark: str) -> Column:
+    """The text with ``mark`` in place of each cut."""
+    def end_before(some: Column, i: Column, first: Column) -> Column:
+        return F.when(i == 0, first).otherwise(F.get(some, i - 1)["end"])
+
+    def part(first: Column) -> Column:
+        own, start = F.slice(cuts, first + 1, CUTS_TOGETHER), end_before(cuts, first, F.lit(0))
+        return once(F.struct(own.alias("own"), start.alias("start")), lambda p: once(
+            F.substring(text, p["start"] + 1, F.element_at(p["own"], -1)["end"] - p["start"]), lambda piece: F.concat(
+                F.array_join(F.transform(p["own"], lambda c, i: F.substring(
+                    piece, end_before(p["own"], i, p["start"]) - p["start"] + 1, c["start"] - end_before(p["own"], i, p["start"]))), mark),
+                F.lit(mark))))
+
+    parts = F.transform(F.sequence(F.lit(0), F.size(cuts) - 1, F.lit(CUTS_TOGETHER)), part)
+    return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(cuts, -1)["end"] + 1, F.length(text)))
+
+
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``, and ``n_chars``, if there, brought up to date."""
-    found = secret_spans(docs).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "spans").distinct().withColumnRenamed("spans", "_spans")
-    rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_print")), "left")
-    cut = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda a, s: F.when(s["start"] < a["at"], F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out")))
-        .otherwise(F.struct(s["end"].alias("at"), F.concat(
-            a["out"], F.substring(F.col("text"), a["at"] + 1, s["start"] - a["at"]), F.lit(mark)).alias("out"))),
-        lambda a: F.concat(a["out"], F.substring(F.col("text"), a["at"] + 1, F.length("text"))))
-    rows = rows.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut))
+    key = free_name(docs, "secrets")
+    found = _cuts(secret_spans(docs).distinct()).select(F.struct("doc_id", "print", "cuts").alias(key))
+    rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col(f"{key}.doc_id")) & (F.xxhash64("text") == F.col(f"{key}.print")), "left")
+    clean = F.col(key).isNull()
+    rows = rows.withColumn("text", F.when(clean, F.col("text")).otherwise(_replaced(F.col("text"), F.col(f"{key}.cuts"), mark)))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(
+        rows = rows.withColumn("n_chars", F.when(clean, F.col("n_chars")).otherwise(
             F.length("text")).cast(docs.schema["n_chars"].dataType))
     return rows.select(*docs.columns)
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ordinals import with_ordinal
 from ..plans.lake.linkage import connected_components
-from .common import LOWER, Workspace, key_groups, mix, slices, text_bytes, word_hashes
+from .common import LOWER, Workspace, free_name, key_groups, mix, slices, text_bytes, word_hashes
 
 _U = np.uint64
 POINT_GROUPS = 64
@@ -302,9 +302,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the document of smallest doc_id from each group of near copies, with all columns."""
     groups = near_copy_groups(docs, words, percent)
-    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_copy")).distinct()
+    copy = free_name(docs, "copy")
+    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias(copy)).distinct()
     # Hashing the copies spares a sort of whole texts.
-    return docs.join(copies.hint("shuffle_hash"), F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+    return docs.join(copies.hint("shuffle_hash"), F.col("doc_id").cast("long") == F.col(copy), "left_anti")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

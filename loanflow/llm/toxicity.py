@@ -144,7 +144,8 @@ def margins(text: bytes, difference: Differences) -> list[float]:
 def _fit(counts: dict[int, int]):
     def fit(labels: np.ndarray, texts: list[bytes]) -> bytes:
         if len(set(labels.tolist())) < 2:
-            share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
+            # Without any label a text counts as ordinary.
+            share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 2)
             return pickle.dumps(((b"", b""), np.array([0.0, 0.0, 0.0, np.log(share / (1 - share))])))
         # Thresholds come from documents that the dictionaries were not trained on.
         half = np.arange(len(texts)) % 2
