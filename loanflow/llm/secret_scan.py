@@ -131,9 +131,12 @@ def secret_spans(docs: DataFrame) -> DataFrame:
             .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")) \
             .withColumn("start", F.col("end") - F.length("value"))
         # A string inside a known shape is that shape's.
-        order = Window.partitionBy("row").orderBy("start", "kind")
-        before = F.max(F.when(known, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        after = F.min(F.when(known, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+        own = Window.partitionBy("row")
+        before = F.max(F.when(known, F.col("end"))).over(
+            own.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1))
+        # Backwards, since a window up to the last row is gone through again for each row.
+        after = F.min(F.when(known, F.col("start"))).over(
+            own.orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1))
         free = (F.coalesce("before", F.lit(0)) <= F.col("start")) & (F.coalesce("after", F.col("end")) >= F.col("end"))
         spans = space.save(_telling(placed).withColumns({"before": before, "after": after}).where(known | free)
                            .select("row", F.struct("start", "kind", "end", "value").alias("span")), "spans")
