@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -48,16 +49,23 @@ def parts(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+#: Words that normalizing leaves as they are and no rule cuts: small letters of Latin-1.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+#: Byte-level models write each byte as a printable character; of the bytes in such words these differ from Latin-1.
+_PRINTABLE = {byte: 162 + byte for byte in range(128, 161)} | {173: 323}
+
+
 class WordTokenizer:
     """Token ids of whole texts, each distinct word tokenized once as long as it is remembered.
 
-    For tokenizers that ignore case, drop white space and never join words across it, or
-    words with marks, a text's ids are those of its parts, one after another.
+    For byte-level tokenizers that ignore case, drop white space and never join words across it,
+    or words with marks, a text's ids are those of its parts, one after another.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {"": b""}
         self._before: dict[str, bytes] = {}
 
@@ -68,8 +76,17 @@ class WordTokenizer:
         missing = [w for w in set().union(*words) if w not in known]
         new = [w for w in missing if w not in before]
         known.update((w, before[w]) for w in missing if w in before)
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        # Plain words go straight to the model, which takes a third of the time.
+        tokenize, plain, pack = self._model.tokenize, _PLAIN_WORD.fullmatch, struct.pack
+        other = []
+        for w in new:
+            if plain(w):
+                ids = [t.id for t in tokenize(w if w.isascii() else w.encode().decode("latin-1").translate(_PRINTABLE))]
+                known[w] = pack(f"<{len(ids)}I", *ids)
+            else:
+                other.append(w)
+        encoded = self._tokenizer.encode_batch_fast(other, add_special_tokens=False) if other else []
+        known.update((w, pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(other, encoded))
         ids = [b"".join(map(known.__getitem__, w)) for w in words]
         if len(known) > REMEMBERED_WORDS:  # words that aren't used again are forgotten the next time
             self._before, self._known = known, {"": b""}
