@@ -1,12 +1,9 @@
 """Main text of web pages, through wrappers inferred for each host.
 
-A host's pages come from templates.  A wrapper describes one layout: the places
-where its pages have text, by the elements around them, and the texts that most
-of its pages have in the same place.  Wrappers are counted from all pages of a
-host, so they don't depend on the pages' order or number.  The element that
-holds most of the other text is the layout's article.  A page's text is what its
-article has beyond the wrapper's fixed texts, without parts that are marked as
-menus, adverts and the like.
+A host's pages come from templates.  Their token streams are aligned with each
+other into a wrapper (see ``wrappers``), which tells the texts that vary from
+the template's own.  Aligning a page with the wrapper gives its article, without
+parts that are marked as menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -16,37 +13,49 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import Workspace, slices
+from .wrappers import Part, article_places, dumps, loads, merged, page_part
 
-#: Unlike pages that must share a text before it counts as the template's: two may just quote each other.
-LEAST_PAGES = 3
+#: Levels of elements that wrappers tell apart.
+DEEPEST = 64
+#: Shares of a host's pages that meet its wrapper in tasks of their own, and groups in which its partial wrappers merge first.
+SHARES = 32
+MERGES = 64
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.DOTALL | re.IGNORECASE)
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?/][^>]*>|[^<]+|<", re.DOTALL | re.IGNORECASE)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
                     "sub sup time tt u var wbr".split())
 #: Elements that are part of a text.
 _TEXT_TAGS = frozenset("p li ul ol dl dt dd h1 h2 h3 h4 h5 h6 table thead tbody tr td th blockquote pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements, and words in their class, id or role, that are no part of an article.
 _ASIDE_TAGS = frozenset("head nav footer aside button select menu".split())
 _ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                          "cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo related "
                          "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside those in one name, as in "comment-list"; "search-results" says something else.
+_PLAIN_WORDS = frozenset("area article articles bar block body bottom box button buttons container content custom desktop fixed form "
+                         "global google group header icons inner inline item items left link links list main media menu mobile outer "
+                         "page panel post posts primary reader right secondary section site slot sticky stories text thread title top "
+                         "unit user wrap wrapper".split())
+_TELLING_WORDS = _ASIDE_WORDS | _PLAIN_WORDS
 
 
 @dataclass
 class Piece:
-    """A run of text with the elements around it, outermost first.
+    """A run of text with the elements around it and their numbers, outermost first.
 
     ``marked`` has the number, depth and tag of each one whose marks may set it
     aside; ``landmark`` is the depth of the innermost unmarked headline, article
@@ -58,14 +67,16 @@ class Piece:
     aside: bool
     marked: tuple[tuple[int, int, str], ...] = ()
     landmark: int = -1
+    numbers: tuple[int, ...] = ()
 
 
 def _signature(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """The tag with its class, id and role; whether the tag, and whether a mark, says that it is no part of an article."""
     marks = " ".join(a or b or c for a, b, c in _MARKS.findall(attributes)) if "=" in attributes else ""
-    words = re.findall(r"[a-z]+", marks.lower())
-    marked = tag not in ("html", "body") and (tag in ("form", "dialog") or not _ASIDE_WORDS.isdisjoint(words))
-    return " ".join([tag, *words]), tag in _ASIDE_TAGS, marked
+    names = [re.findall(r"[a-z]{2,}", name) for name in marks.lower().split()]
+    telling = any(not _ASIDE_WORDS.isdisjoint(words) and _TELLING_WORDS.issuperset(words) for words in names)
+    marked = tag not in ("html", "body") and (tag in ("form", "dialog") or telling)
+    return " ".join([tag, *(word for words in names for word in words)]), tag in _ASIDE_TAGS, marked
 
 
 def _settle(pieces: list[Piece]) -> list[Piece]:
@@ -115,7 +126,8 @@ def _blocks(page: str) -> Iterator[Piece]:
         if text:
             yield Piece(tuple(e[1] for e in stack), text, any(e[2] for e in stack),
                         tuple((e[4], depth, e[0]) for depth, e in enumerate(stack) if e[3]),
-                        max((d for d, e in enumerate(stack) if e[0] in ("h1", "article", "main") and not e[3]), default=-1))
+                        max((d for d, e in enumerate(stack) if e[0] in ("h1", "article", "main") and not e[3]), default=-1),
+                        tuple(e[4] for e in stack))
 
     for token in _TOKEN.finditer(page):
         tag = token[3]
@@ -139,86 +151,95 @@ def _blocks(page: str) -> Iterator[Piece]:
     yield from block()
 
 
-def _outline(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The elements of a path that hold blocks, without the block of text itself."""
-    at = next((i for i, s in enumerate(path) if s.split()[0] in _TEXT_TAGS), len(path))
-    return path[:at]
+def _number(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 4
 
 
-def layout_of(pieces: list[Piece]) -> int:
-    """A number for the page's layout: its set of outlines, each as far as its last named or article element."""
-    outlines = set()
-    for path in {p.path for p in pieces}:
-        path = _outline(path)
-        while path and path[-1] in ("div", "section", "figure", "span"):
-            path = path[:-1]
-        outlines.add("\n".join(path))
-    return _number("\n\n".join(sorted(outlines)))
+def tokens_of(pieces: list[Piece]) -> list[str]:
+    """The token stream of a page's texts, as ``wrappers.page_part`` reads it.
 
+    Elements that are part of a text, and those below the deepest level, aren't
+    told apart.
+    """
+    found: list[str] = []
+    before: tuple[int, ...] = ()
+    for piece in pieces:
+        tags = [name.split(" ", 1)[0] for name in piece.path]
+        depth = min(next((i for i, tag in enumerate(tags) if tag in _TEXT_TAGS), len(tags)), DEEPEST)
+        own = piece.numbers[:depth]
+        same = next((i for i, (x, y) in enumerate(zip(before, own)) if x != y), min(len(before), depth))
+        found += [">"] * (len(before) - same)
+        found += ["<" + name for name in piece.path[same:depth]]
+        kind = "=" if _HEADINGS.isdisjoint(tags) else "#"
+        found.append(f"{kind}{_number(piece.text)} {len(piece.text)}")
+        before = own
+    return found
 
-def _number(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
 
+def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's token stream, a number for all its text, and its texts."""
+    for part in slices(batches):
+        kept = [[p for p in pieces_of(page) if not p.aside] for page in part.column(3).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*part.columns[:3], pa.array([_number("\n".join(p.text for p in own)) for own in kept], pa.int64()),
+             pa.array(["\n".join(tokens_of(own)) for own in kept], pa.string()),
+             pa.array([[p.text for p in own] for own in kept], pa.list_(pa.string()))],
+            ["page_id", "url", "host", "whole", "tokens", "texts"])
 
-def place_of(piece: Piece) -> int:
-    """A number for the piece's text at its place in the wrapper."""
-    return _number("\n".join(piece.path) + "\n\n" + piece.text)
 
+def _part_of(tokens: str) -> Part:
+    return page_part(tokens.split("\n") if tokens else [])
 
-def article_of(held: dict[tuple[str, ...], int]) -> tuple[str, ...]:
-    """Path of the innermost element with most of the text in slots, given each outline's; () if none stands out."""
-    sums: Counter[tuple[str, ...]] = Counter()
-    for path, length in held.items():
-        for depth in range(1, len(path) + 1):
-            sums[path[:depth]] += length
-    if not sums:
-        return ()
-    most = max(sums.values())
-    path = max((p for p in sums if sums[p] >= 0.8 * most), key=lambda p: (len(p), sums[p], p))
-    return path if path[-1].split()[0] not in ("html", "body") else ()
 
+def _infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper for each stretch of pages of one host."""
+    level = TaskContext.get().partitionId() % MERGES
+    open_host, wrapper = None, None
 
-def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's layout, a number for all its text, and its texts with their places."""
-    for part in slices(batches):
-        pages = [pieces_of(page) for page in part.column(3).to_pylist()]
-        kept = [[p for p in pieces if not p.aside] for pieces in pages]
-        flat = [p for own in kept for p in own]
-        found = pa.StructArray.from_arrays(
-            [pa.array([place_of(p) for p in flat], pa.int64()), pa.array(["\n".join(_outline(p.path)) for p in flat], pa.string()),
-             pa.array([p.text for p in flat], pa.string())], ["place", "outline", "text"])
-        ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [*part.columns[:3], pa.array([layout_of(p) for p in pages], pa.int64()),
-             pa.array([_number("\n".join(p.text for p in own)) for own in kept], pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends), found)], ["page_id", "url", "host", "layout", "whole", "pieces"])
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([open_host]), pa.array([level], pa.int32()), pa.array([dumps(wrapper)])],
+                                          ["host", "level", "wrapper"])
+
+    for batch in batches:
+        for host, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            page = _part_of(tokens)
+            if host == open_host:
+                wrapper = merged([wrapper, page])
+            else:
+                if wrapper is not None:
+                    yield row()
+                open_host, wrapper = host, page
+    if wrapper is not None:
+        yield row()
 
 
-def _articles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        found = [article_of({tuple(s["outline"].split("\n")): s["length"] for s in slots if s["outline"]}) for slots in frame.slots]
-        yield frame.drop(columns="slots").assign(article=["\n".join(path) for path in found])
+def _merge(frame: pd.DataFrame) -> pd.DataFrame:
+    return frame.head(1).assign(wrapper=dumps(merged(map(loads, sorted(frame.wrapper)))))
 
 
 def wrappers_of(parsed: DataFrame) -> DataFrame:
-    """``(host, layout, fixed, article)`` from all pages: each layout's fixed texts and the path of its article.
+    """``(host, wrapper)`` from all pages.
 
-    A text is fixed if most of the layout's pages have it in the same place.
     Pages with all text alike count once, so copies of an article don't make it
-    part of the template.
+    part of the template.  Each task aligns its own share of a host's pages, so
+    only wrappers meet by host, and those of a large host in two steps.
     """
-    key = ["host", "layout"]
-    texts = parsed.select(*key, "whole", F.explode("pieces").alias("p")).select(
-        *key, "whole", "p.place", "p.outline", F.length("p.text").alias("length")).distinct()
-    sizes = parsed.select(*key, "whole").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("pages"))
-    nodes = texts.groupBy(*key, "place", "outline", "length").agg(F.count(F.lit(1)).alias("n")).join(sizes, key) \
-        .withColumn("is_fixed", (F.col("n") >= LEAST_PAGES) & (2 * F.col("n") > F.col("pages")))
-    outlines = nodes.groupBy(*key, "outline").agg(
-        F.sum(F.when(F.col("is_fixed"), 0).otherwise(F.col("n") * F.col("length"))).alias("length"),
-        F.collect_list(F.when(F.col("is_fixed"), F.col("place"))).alias("fixed"))
-    return outlines.groupBy(*key).agg(
-        F.flatten(F.collect_list("fixed")).alias("fixed"), F.collect_list(F.struct("outline", "length")).alias("slots")) \
-        .mapInPandas(_articles, "host string, layout long, fixed array<long>, article string")
+    schema = "host string, level int, wrapper string"
+    pages = parsed.groupBy("host", "whole").agg(F.min("tokens").alias("tokens"))
+    parts = pages.sortWithinPartitions("host", "whole").select("host", "tokens").mapInArrow(_infer, schema)
+    return parts.groupBy("host", "level").applyInPandas(_merge, schema).groupBy("host").applyInPandas(_merge, schema) \
+        .select("host", "wrapper")
+
+
+def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each page's article, by aligning the page with its host's wrapper."""
+    wrapper_of = lru_cache(64)(loads)
+    for part in slices(batches):
+        found = []
+        for tokens, texts, wrapper in zip(*(part.column(i).to_pylist() for i in (2, 3, 4))):
+            places = article_places(_part_of(tokens), wrapper_of(wrapper)) if texts else []
+            found.append(" ".join(texts[i] for i in places))
+        yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(found, pa.string())], ["page_id", "url", "text"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -231,17 +252,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     with Workspace(pages.sparkSession, "pages") as space:
         parsed = space.save(rows.mapInArrow(
-            _parsed, "page_id long, url string, host string, layout long, whole long, "
-                     "pieces array<struct<place: long, outline: string, text: string>>"), "parsed", keep=True)
+            _parsed, "page_id long, url string, host string, whole long, tokens string, texts array<string>"), "parsed", keep=True)
         wrappers = space.save(wrappers_of(parsed), "wrappers", keep=True)
-    article = F.concat("article", F.lit("\n"))
-    inside = F.filter("pieces", lambda p: (F.col("article") != "") & F.concat(p["outline"], F.lit("\n")).startswith(article))
-    # A page without its layout's article gives all its text but for headers.
-    rest = F.filter("pieces", lambda p: ~p["outline"].rlike(r"(^|\n)header( |\n|$)"))
-    slots = F.filter(F.when(F.size(inside) > 0, inside).otherwise(rest), lambda p: ~F.array_contains("fixed", p["place"]))
-    text = F.coalesce(F.array_join(F.transform(slots, lambda p: p["text"]), " "), F.lit(""))
-    return parsed.join(wrappers, ["host", "layout"], "left").select("page_id", "url", text.alias("text")) \
-        .withColumn("n_chars", F.length("text").cast("long"))
+    # Each wrapper goes to every share of its host's pages, so a large host isn't joined in one task.
+    shares = wrappers.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return parsed.withColumn("share", F.pmod("whole", F.lit(SHARES)).cast("int")).join(shares, ["host", "share"]) \
+        .select("page_id", "url", "tokens", "texts", "wrapper") \
+        .mapInArrow(_extract, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
