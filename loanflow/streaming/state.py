@@ -9,7 +9,7 @@ republished many times) reaches the store as one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,25 +79,37 @@ def _update_log_writer(path: str):
     return write
 
 
+def record_digest() -> Column:
+    """32 bytes that are equal only for records equal in all fields, NULL equal to NULL."""
+    texts = [F.col(c).cast("string") for c in RECORD_FIELDS]
+    # Each text follows its length, so no two records give the same text.
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
+def _earliest() -> list[Column]:
+    """The smallest location of equal records, and the record itself."""
+    return [F.min("_at").alias("_at"), F.first("_record").alias("_record")]
+
+
 def start_record_dedupe(messages: DataFrame, updates: str, checkpoint: str) -> StreamingQuery:
     """Streams each distinct record once: the copy at the smallest (partition, offset, position).
 
-    The state store keeps, per distinct record (all 27 fields, NULL equal to
-    NULL), the smallest location seen; update mode emits a record only when
-    it is new or an earlier copy turns up.
+    The state store is keyed by a digest of the record and keeps the smallest
+    location seen; update mode emits a record only when it is new or a batch
+    brings another copy.
     """
-    records = explode_records(classify_messages(messages), keep=("partition", "offset"))
-    first = records.groupBy(*RECORD_FIELDS).agg(F.min(F.struct("partition", "offset", "position")).alias("_at"))
-    return first.writeStream.outputMode("update").foreachBatch(_update_log_writer(updates)) \
+    records = explode_records(classify_messages(messages), keep=("partition", "offset")).select(
+        record_digest().alias("_digest"), F.struct("partition", "offset", "position").alias("_at"),
+        F.struct(*RECORD_FIELDS).alias("_record"))
+    return records.groupBy("_digest").agg(*_earliest()) \
+        .writeStream.outputMode("update").foreachBatch(_update_log_writer(updates)) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_deduped(spark: SparkSession, updates: str) -> DataFrame:
     """The de-duplicated records: per record, its earliest copy across all updates."""
-    log = spark.read.parquet(updates).drop("batch_id")
-    best = log.groupBy(*RECORD_FIELDS).agg(F.min("_at").alias("_at"))
-    return best.select(F.col("_at.partition").alias("partition"), F.col("_at.offset").alias("offset"),
-                       F.col("_at.position").alias("position"), *RECORD_FIELDS)
+    best = spark.read.parquet(updates).groupBy("_digest").agg(*_earliest())
+    return best.select("_at.*", "_record.*")
 
 
 def snapshot_merger(root: str):
