@@ -3,9 +3,10 @@
 Words belong to classes; a text's probability is the product of class
 transitions and of each word's share of its class.  Exchange clustering moves
 frequent words, and groups of rarer words with like endings, between classes as
-long as that raises the likelihood of the corpus.  Every word of every training
-document is counted: counts of the most frequent words travel to the texts, and
-the texts' rarer words travel to their counts.
+long as that raises the likelihood of the corpus.  Then every other training word
+moves to the class that suits its own neighbours best; endings alone decide only
+for words that training never saw.  Counts and classes of the most frequent words
+travel to the texts, and the texts' rarer words travel to theirs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,9 @@ from .common import LOWER, Workspace, fold_of, mix, slices, text_bytes, word_has
 OWN_UNITS = 512
 ENDINGS = 255
 CLASSES = 40
-#: Counts of so many frequent words are sent to every task (16 bytes each).
+#: Classes with the end's own, the last.
+SIDE = CLASSES + 1
+#: Counts and classes of so many frequent words are sent to every task (24 bytes each).
 SENT_WORDS = 100_000
 END = np.uint64(1)
 _U = np.uint64
@@ -141,31 +145,131 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 8) -> np.nd
     return of
 
 
-def _score(model: dict):
+def _neighbours(own: np.ndarray, classes: np.ndarray):
+    """How often each word, other than the frequent ones, follows and precedes each class."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 1024):
+            keys, ending, _ = tokens(text_bytes(part.column(0)))
+            unit = units_of(keys, ending, own)
+            of = classes[unit]
+            at = np.flatnonzero((unit >= len(own)) & (unit < len(classes) - 1))
+            words, number = np.unique(keys[at], return_inverse=True)
+            # A word is never the last token, and the first one follows an end.
+            before = np.r_[CLASSES, of[:-1]][at]
+            after = of[at + 1] + SIDE
+            pairs, n = np.unique(np.r_[number * 2 * SIDE + before, number * 2 * SIDE + after], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words[pairs // (2 * SIDE)].view(np.int64)), pa.array((pairs % (2 * SIDE)).astype(np.int32)), pa.array(n)],
+                ["key", "side", "n"])
+    return run
+
+
+def exchange_weights(moves: np.ndarray) -> np.ndarray:
+    """What each neighbour of a word, before and after it, adds to the log-likelihood of the word's being in each class."""
+    before = np.log((moves + 0.5) / (moves.sum(axis=0) + 1))[:, :CLASSES]
+    after = np.log((moves + 0.5) / (moves.sum(axis=1, keepdims=True) + 1)).T[:, :CLASSES]
+    return np.concatenate([before, after])
+
+
+def best_classes(counts: np.ndarray, now: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each word's best class by its neighbours' counts.
+
+    A word keeps the class of its ending unless another one raises the
+    likelihood by more than it costs to name a class.
+    """
+    gain = counts @ weights
+    gain[np.arange(len(now)), now] += math.log(CLASSES)
+    return gain.argmax(axis=1)
+
+
+def _exchange(weights: np.ndarray, endings: np.ndarray):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = batch.column(2)
+            counts = np.zeros((batch.num_rows, 2 * SIDE))
+            at = np.repeat(np.arange(batch.num_rows), pc.list_value_length(sides).to_numpy())
+            packed = sides.flatten().to_numpy()
+            counts[at, packed % (2 * SIDE)] = packed // (2 * SIDE)
+            found = best_classes(counts, endings[batch.column(1).to_numpy()], weights)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts[:, :SIDE].sum(axis=1).astype(np.int64)), pa.array(found.astype(np.int32))],
+                ["key", "n", "class"])
+    return run
+
+
+def _look_up(model: dict):
+    """Each text's classes, one byte a token, and its words whose counts and classes weren't sent."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
         row = TaskContext.get().partitionId() << 33
         for part in slices(batches):
             keys, ending, sizes = tokens(text_bytes(part.column(1)))
             starts = np.r_[0, np.cumsum(sizes)[:-1]]
-            classes = m["classes"][units_of(keys, ending, m["own"])]
-            before = np.r_[m["classes"][-1], classes[:-1]]
             at = lookup(m["sent"], keys)
             known = at >= 0
-            share = np.where(known, np.log10(np.where(known, m["counts"][at], 0) + 1), 0) if len(m["counts"]) \
-                else np.zeros(len(keys))
-            sums = [np.add.reduceat(v, starts) for v in (
-                known.astype(np.int64), share, m["transition"][before, classes] - m["emission"][classes])]
-            doc = np.repeat(np.arange(len(sizes)), sizes)[~known]
-            ends = np.searchsorted(doc, np.arange(len(sizes) + 1)).astype(np.int32)
+            classes, share = m["endings"][ending], np.zeros(len(keys))
+            classes[known] = m["classes"][at[known]]
+            share[known] = np.log10(m["counts"][at[known]] + 1)
+            sums = [np.add.reduceat(v, starts) for v in (known.astype(np.int64), share)]
+            doc = np.repeat(np.arange(len(sizes)), sizes)
+            ends = np.searchsorted(doc[~known], np.arange(len(sizes) + 1)).astype(np.int32)
+            place = (np.arange(len(keys)) - starts[doc])[~known]
+            rare = pa.StructArray.from_arrays([pa.array(keys[~known].view(np.int64)), pa.array(place)], ["key", "place"])
+            cuts = np.r_[starts, len(keys)].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(len(sizes))), part.column(0), pa.array(sizes), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[~known].view(np.int64)))],
-                ["row", "doc_id", "n_tokens", "n_known", "share", "context", "rare"])
+                 _binary(classes, cuts), pa.ListArray.from_arrays(pa.array(ends), rare)],
+                ["row", "doc_id", "n_tokens", "n_known", "share", "classes", "rare"])
             row += len(sizes)
     return run
 
 
+def _binary(classes: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(classes.astype(np.uint8))])
+
+
+def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the classes of rare words, looked up since, in their places."""
+    for part in slices(batches):
+        texts = part.column(4).to_pylist()
+        cuts = np.cumsum([0, *map(len, texts)]).astype(np.int32)
+        classes = np.frombuffer(b"".join(texts), np.uint8).copy()
+        found = part.column(5)
+        sizes = pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False)
+        packed = found.flatten().to_numpy()
+        classes[np.repeat(cuts[:-1], sizes) + packed // SIDE] = packed % SIDE
+        yield pa.RecordBatch.from_arrays([*part.columns[:4], _binary(classes, cuts)], ["doc_id", "n_tokens", "n_known", "share", "classes"])
+
+
+def _moves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SIDE * SIDE, np.int64)
+    for part in slices(batches):
+        of = np.frombuffer(b"".join(part.column(0).to_pylist()), np.uint8).astype(np.int64)
+        total += np.bincount(np.r_[CLASSES, of[:-1]] * SIDE + of, minlength=len(total))
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
+
+
+def _context(transition: np.ndarray, emission: np.ndarray):
+    """Log10 probability of each text's classes, less the sizes of those that its words come from."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            texts = part.column(4).to_pylist()
+            of = np.frombuffer(b"".join(texts), np.uint8)
+            each = transition[np.r_[np.uint8(CLASSES), of[:-1]], of] - emission[of]
+            starts = np.cumsum([0, *map(len, texts)])[:-1]
+            yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(np.add.reduceat(each, starts))],
+                                             ["doc_id", "n_tokens", "n_known", "share", "context"])
+    return run
+
+
+def _table(counted: pa.Table, width: int) -> np.ndarray:
+    """A square table from its counted cells."""
+    cells = np.zeros(width * width)
+    cells[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    return cells.reshape(width, width)
+
+
 def perplexity_scores(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of every row of ``docs`` (``doc_id``, ``text``) under a word and a class model.
 
@@ -184,48 +288,56 @@ def perplexity_scores(docs: DataFrame) -> DataFrame:
         counts = space.save(train.mapInArrow(_count, "key long, ending int, n long")
                             .groupBy("key").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "counts")
         # Bounded tables: the most frequent words, totals by ending, and pairs of units.
-        top = counts.orderBy(F.desc("n"), "key").limit(SENT_WORDS).toArrow()
-        sent, sent_ending, sent_n = (top[c].to_numpy() for c in ("key", "ending", "n"))
-        sent = sent.view(np.uint64)
-        frequent = np.flatnonzero(sent != END)[:OWN_UNITS]
-        own = np.sort(sent[frequent])
-        pairs = train.mapInArrow(_pairs(own), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        top = counts.where(F.col("key") != int(END)).orderBy(F.desc("n"), "key").limit(OWN_UNITS).toArrow()
+        order = np.argsort(top["key"].to_numpy().view(np.uint64))
+        own, own_n = top["key"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order]
         by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toArrow()
-
-        units = len(own) + ENDINGS + 1
-        joint = np.zeros(units * units)
-        joint[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-        joint = joint.reshape(units, units)
+        n, vocabulary = (int(by_ending[c].to_numpy().sum()) for c in ("n", "words"))
+        ends = int(by_ending["n"].to_numpy()[by_ending["ending"].to_numpy() == ENDINGS].sum())
+        pairs = train.mapInArrow(_pairs(own), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        joint = _table(pairs, len(own) + ENDINGS + 1)
         classes = np.r_[cluster(joint[:-1, :-1]), CLASSES]  # the end is a class of its own
-        member = np.eye(CLASSES + 1)[classes]
-        moves = member.T @ joint @ member
-        totals, words = np.zeros(units), np.zeros(units)
-        at = len(own) + by_ending["ending"].to_numpy()
-        totals[at], words[at] = by_ending["n"].to_numpy(), by_ending["words"].to_numpy()
-        mine = lookup(own, sent)
-        for i in np.flatnonzero(mine >= 0):
-            home = len(own) + sent_ending[i]
-            totals[home] -= sent_n[i]
-            words[home] -= 1
-            totals[mine[i]], words[mine[i]] = sent_n[i], 1
+        member = np.eye(SIDE)[classes]
+        endings = classes[len(own):]
+
+        # All other words: their neighbours' classes, brought together by word.
+        sides = train.mapInArrow(_neighbours(own, classes), "key long, side int, n long").repartition("key") \
+            .groupBy("key", "side").agg(F.sum("n").alias("n")).groupBy("key") \
+            .agg(F.collect_list(F.col("n") * (2 * SIDE) + F.col("side")).alias("sides"))
+        words = space.save(counts.select("key", "ending").join(sides, "key").mapInArrow(
+            _exchange(exchange_weights(member.T @ joint @ member), endings), "key long, n long, class int"), "words")
+        rest = words.orderBy(F.desc("n"), "key").limit(SENT_WORDS).toArrow()
+        sent = np.r_[own, rest["key"].to_numpy().view(np.uint64), np.full(int(ends > 0), END)]
         order = np.argsort(sent)
         model = spark.sparkContext.broadcast({
-            "own": own, "classes": classes, "sent": sent[order], "counts": sent_n[order],
-            "transition": np.log10((moves + 1) / (moves.sum(axis=1, keepdims=True) + CLASSES + 1)),
-            "emission": np.log10(member.T @ totals + member.T @ words + 1)})
-        n, vocabulary = int(totals.sum()), int(words.sum())
-
-        scored = space.save(docs.mapInArrow(
-            _score(model), "row long, doc_id long, n_tokens long, n_known long, share double, context double, "
-                           "rare array<long>"), "scored")
-        rare = scored.select("row", F.explode("rare").alias("key")).join(counts.select("key", "n"), "key") \
-            .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("rest"))
-        share = F.col("share") + F.coalesce("rest", F.lit(0.0))
-        result = scored.drop("rare").join(rare, "row", "left").select(
-            "doc_id", (fold_of("doc_id", _DOC_FOLDS) == _HELD_OUT).alias("held_out"), "n_tokens",
-            (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-            (share - F.col("n_tokens") * math.log10(n + vocabulary + 1)).alias("base_score"),
-            (share + F.col("context")).alias("score"))
+            "endings": endings, "sent": sent[order], "counts": np.r_[own_n, rest["n"].to_numpy(), [ends] * (ends > 0)][order],
+            "classes": np.r_[classes[:len(own)], rest["class"].to_numpy(), [CLASSES] * (ends > 0)].astype(np.int64)[order]})
+
+        looked_up = space.save(docs.mapInArrow(
+            _look_up(model), "row long, doc_id long, n_tokens long, n_known long, share double, classes binary, "
+                             "rare array<struct<key: long, place: long>>"), "looked-up")
+        rare = looked_up.select("row", F.inline("rare")).join(words, "key").groupBy("row").agg(
+            F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("rest"),
+            F.collect_list(F.col("place") * SIDE + F.col("class")).alias("found"))
+        texts = space.save(looked_up.join(rare, "row", "left").select(
+            "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+            (F.col("share") + F.coalesce("rest", F.lit(0.0))).alias("share"), "classes", "found").mapInArrow(
+                _settle, "doc_id long, n_tokens long, n_known long, share double, classes binary"), "texts")
+
+        moves = _table(texts.where(fold_of("doc_id", _DOC_FOLDS) != _HELD_OUT).select("classes").mapInArrow(
+            _moves, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow(), SIDE)
+        sizes = np.zeros(SIDE)
+        for r in words.groupBy("class").agg(F.sum("n") + F.count(F.lit(1))).collect():
+            sizes[r[0]] = r[1]
+        sizes += np.bincount(classes[:len(own)], own_n + 1, SIDE)
+        sizes[CLASSES] += ends + (ends > 0)
+        transition = np.log10((moves + 1) / (moves.sum(axis=1, keepdims=True) + SIDE))
+        result = texts.mapInArrow(_context(transition, np.log10(sizes + 1)),
+                                  "doc_id long, n_tokens long, n_known long, share double, context double").select(
+            "doc_id", (fold_of("doc_id", _DOC_FOLDS) == _HELD_OUT).alias("held_out"), "n_tokens", "n_known",
+            F.lit(n).cast("long").alias("train_tokens"),
+            (F.col("share") - F.col("n_tokens") * math.log10(n + vocabulary + 1)).alias("base_score"),
+            (F.col("share") + F.col("context")).alias("score"))
         return space.save(result.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))),
                           "result", keep=True)
 
