@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -132,6 +133,17 @@ def test_rare_grams_leave_few_candidates(spark):
     assert len(pairs) < 0.01 * 400 * 401 / 2
 
 
+def test_names_that_end_alike_are_no_candidates(spark):
+    # Made-up names of few syllables, so that the ending of every eighth is rarer than any of its other grams.
+    stems = [np.base_repr(3 ** 10 + i * 7919 % 3 ** 10, 3)[1:] for i in range(1600)]
+    names = [f"{stem} ZYQX" if i % 8 == 0 else stem for i, stem in enumerate(stems)]
+    copy = names[0] + "X"
+    table = linkage.ordered_grams(spark.createDataFrame([(n,) for n in [*names, copy]], "name string"))
+    pairs = [r for r in linkage.candidate_pairs(table, 0.8).collect() if "Z" in r.name_a and "Z" in r.name_b]
+    assert (names[0], copy) in {tuple(r) for r in pairs}
+    assert len(pairs) < 0.1 * 200 * 201 / 2
+
+
 @pytest.mark.parametrize("folder", table_folders())
 def test_entities_are_connected_components(spark, folder):
     ids = set()
