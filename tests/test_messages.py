@@ -1,5 +1,6 @@
 """Message payload rules: fixtures, and the topic jobs against a plain-Python statement."""
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanflow.functions.payloads import sent_timestamp
-from loanflow.sinks.topic import job_publish_records
+from loanflow.sinks.topic import append_to_topic_folder, as_topic_rows, job_publish_records
 from loanflow.operators.messages import classify_messages, explode_records
 from loanflow.plans import topic
 from loanflow.schema import MESSAGE_SCHEMA, RECORD_FIELDS
@@ -142,3 +143,13 @@ def test_repeated_keys_small_fractions_and_infinite_numbers(spark):
     rows = {r.offset: r for r in explode_records(c).collect()}
     assert rows[0].state_code == "MA" and rows[3].school_name == "see, Infinity"
     assert rows[1].subsidized_recipients is None and rows[1].source_files_count == 12
+
+
+def test_topic_files_have_small_row_groups(spark, tmp_path):
+    # Made-up payloads that don't compress; readers take up to 4,096 rows of a row group at once.
+    payloads = [(i, random.Random(i).randbytes(60_000)) for i in range(400)]
+    messages = spark.createDataFrame(payloads, "message_no long, value binary").coalesce(1)
+    append_to_topic_folder(as_topic_rows(messages), str(tmp_path / "topic"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "topic").glob("*.parquet")]
+    assert sum(f.num_rows for f in files) == 400
+    assert max(f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)) < 12_000_000
