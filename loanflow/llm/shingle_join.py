@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ SPARE_GROUPS = 0.35
 #: One document in so many shows which shingles are common, and at most so many of those are sent to every task.
 COMMON_SAMPLE = 20
 COMMON_SHINGLES = 200_000
+#: Signatures are matched in so many turns, each with its share of them, so that a shuffle holds only that share.
+TURNS = 4
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -110,20 +113,33 @@ def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.nda
     return np.concatenate(found)
 
 
+def group_counts(shingles: np.ndarray, groups: int) -> np.ndarray:
+    """How many of a set's shingles fall into each of ``groups`` groups, a power of two."""
+    return np.bincount((shingles & _U(groups - 1)).astype(np.int64), minlength=groups)
+
+
+def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    offsets = np.r_[0, np.cumsum([len(r) for r in rows])].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows), kind))
+
+
 def _profile(words: int, percent: int, common: Broadcast):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sizes, prints, keys = [], [], []
+            sizes, prints, boxes, keys = [], [], [], [[] for _ in range(TURNS)]
             for text in text_bytes(part.column(1)):
                 s = shingle_set(text, words)
                 sizes.append(len(s))
                 prints.append(np.array([s.sum(dtype=np.uint64), mix(s ^ _U(1)).sum(dtype=np.uint64)]).tobytes())
-                keys.append(signatures(s, percent, common.value).view(np.int64))
-            offsets = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
+                boxes.append(group_counts(s, BOX_GROUPS))
+                found = signatures(s, percent, common.value)
+                turn = found % _U(TURNS)
+                for t in range(TURNS):
+                    keys[t].append(found[turn == t].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))],
-                ["doc_id", "n_shingles", "content", "signatures"])
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), _lists(boxes, pa.int32()),
+                 *[_lists(k, pa.int64()) for k in keys]],
+                ["doc_id", "n_shingles", "content", "box", *[f"signatures{t}" for t in range(TURNS)]])
     return run
 
 
@@ -183,24 +199,10 @@ def connect(pairs: DataFrame) -> DataFrame:
     return connected_components(stars)
 
 
-def _points(words: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            sets = [shingle_set(t, words) for t in text_bytes(part.column(2))]
-            points = [np.bincount((s & _U(POINT_GROUPS - 1)).astype(np.int64), minlength=POINT_GROUPS) for s in sets]
-            boxes = np.array([p.reshape(BOX_GROUPS, -1).sum(axis=1) for p in points], np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int32()),
-                 pa.array([s.tobytes() for s in sets], pa.binary()),
-                 *[pa.array(boxes[:, i]) for i in range(BOX_GROUPS)]],
-                ["group", "doc_id", "n", "shingles", *[f"c{i}" for i in range(BOX_GROUPS)]])
-    return run
-
-
 def link_leaves(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between ``left`` and ``right`` members, as far as they join groups of ``sets``."""
     sizes = np.array([len(s) for s in sets])
-    points = np.stack([np.bincount((s & _U(POINT_GROUPS - 1)).astype(np.int64), minlength=POINT_GROUPS) for s in sets])
+    points = np.stack([group_counts(s, POINT_GROUPS) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.r_[0, np.cumsum(sizes)]
     group = np.arange(len(sets))
@@ -222,13 +224,14 @@ def link_leaves(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, per
     return links
 
 
-def _verify(percent: int):
+def _verify(words: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in key_groups(batches, ["group", "leaf_a", "leaf_b"]):
-            ids = rows["doc_id"].to_numpy()
-            leaf, a, b = (rows[c].to_numpy() for c in ("leaf", "leaf_a", "leaf_b"))
-            sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
-            links = link_leaves(sets, leaf == a, leaf == b, percent)
+            sets = [shingle_set(t, words) for t in text_bytes(rows["text"])]
+            # A doc_id that repeats may bring a text without words.
+            full = np.array([len(s) > 0 for s in sets])
+            ids, leaf, a, b = (rows[c].to_numpy()[full] for c in ("doc_id", "leaf", "leaf_a", "leaf_b"))
+            links = link_leaves([s for s in sets if len(s)], leaf == a, leaf == b, percent)
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array([int(ids[i]) for i, _ in links]),
                                                   pa.array([int(ids[j]) for _, j in links])], ["a", "b"])
@@ -236,13 +239,10 @@ def _verify(percent: int):
 
 
 def _tree_links(space: Workspace, docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
-    """Verified links ``(a, b)`` within the candidate groups ``(doc_id, group)``."""
-    # Texts move to the candidates' hash table by doc_id, whatever the number of candidates.
-    texts = docs.join(candidates.hint("shuffle_hash"), "doc_id").select("group", "doc_id", "text")
+    """Verified links ``(a, b)`` within the candidate groups ``(group, doc_id, n, box)``."""
     boxes = [f"c{i}" for i in range(BOX_GROUPS)]
-    schema = "group long, doc_id long, n int, shingles binary, " + ", ".join(f"{c} int" for c in boxes)
-    points = space.save(texts.mapInArrow(_points(words), schema), "points")
-    placed = with_ordinal(points.select("group", "doc_id", "n", *boxes), ["group", "n", *boxes, "doc_id"])
+    points = candidates.select("group", "doc_id", "n", *[F.get("box", F.lit(i)).alias(c) for i, c in enumerate(boxes)])
+    placed = with_ordinal(points, ["group", "n", *boxes, "doc_id"])
     spans = placed.groupBy("group").agg(F.min("ordinal").alias("start"), F.count(F.lit(1)).alias("size"))
     per_leaf = F.least(F.greatest(F.ceil(F.sqrt("size")), F.lit(MIN_LEAF)), F.lit(MAX_LEAF))
     placed = space.save(placed.join(spans, "group").withColumn(
@@ -255,11 +255,14 @@ def _tree_links(space: Workspace, docs: DataFrame, candidates: DataFrame, words:
     pairs = a.join(b, possible).select(F.col("a.group").alias("group"), F.col("a.leaf").alias("leaf_a"),
                                        F.col("b.leaf").alias("leaf_b"))
     sides = pairs.withColumn("leaf", F.explode(F.array_distinct(F.array("leaf_a", "leaf_b"))))
-    rows = placed.select("group", "leaf", "doc_id").join(points.select("doc_id", "shingles"), "doc_id")
     keys = ["group", "leaf_a", "leaf_b"]
-    dealt = sides.join(rows, ["group", "leaf"]).select(*keys, "leaf", "doc_id", "shingles") \
+    seats = space.save(sides.join(placed.select("group", "leaf", "doc_id"), ["group", "leaf"]), "seats")
+    space.drop("leaves")
+    # Texts move by doc_id to the hash table of their seats, whatever the number of seats, and from there to the
+    # comparisons.  They take less room than their shingles.
+    dealt = docs.join(seats.hint("shuffle_hash"), "doc_id").select(*keys, "leaf", "doc_id", "text") \
         .repartition(*keys).sortWithinPartitions(*keys)
-    return dealt.mapInArrow(_verify(percent), "a long, b long")
+    return dealt.mapInArrow(_verify(words, percent), "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -274,25 +277,32 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
     with Workspace(docs.sparkSession, "near-copies") as space:
+        turns = [f"signatures{t}" for t in range(TURNS)]
         profile = space.save(docs.mapInArrow(
-            _profile(words, percent, common),
-            "doc_id long, n_shingles long, content binary, signatures array<long>"), "profile")
-        keyed = profile.where("doc_id is not null").select(F.explode("signatures").alias("key"), "doc_id")
+            _profile(words, percent, common), "doc_id long, n_shingles long, content binary, box array<int>, "
+            + ", ".join(f"{t} array<long>" for t in turns)), "profile")
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        runs = space.save(keyed.repartitionByRange(parts, "key", "doc_id").sortWithinPartitions("key", "doc_id")
-                          .mapInArrow(_runs, "a long, b long, open long"), "runs")
-        sizes = space.save(profile.drop("signatures"), "sizes")
+        found = []
+        for t in turns:
+            keyed = profile.where("doc_id is not null").select(F.explode(t).alias("key"), "doc_id")
+            found.append(space.save(keyed.repartitionByRange(parts, "key", "doc_id").sortWithinPartitions("key", "doc_id")
+                                    .mapInArrow(_runs, "a long, b long, open long"), f"runs-{t}"))
+            # The turn's shuffle files go before the next turn.
+            space.drop()
+        runs = reduce(DataFrame.unionByName, found)
+        sizes = space.save(profile.drop(*turns), "sizes")
         space.drop("profile")
         borders = runs.where("open is not null").select("open", "b")
         across = borders.join(borders.groupBy("open").agg(F.min("b").alias("a")), "open").where("a != b")
         shared = runs.where("open is null").select("a", "b").unionByName(across.select("a", "b")).distinct()
         groups = connect(shared).withColumnsRenamed({"node": "doc_id", "component": "group"})
-        members = space.save(groups.join(sizes.select("doc_id", "content"), "doc_id"), "members")
+        members = space.save(groups.join(sizes, "doc_id"), "members")
         # Equal sets link; one of each goes on.
-        distinct = space.save(members.groupBy("group", "content").agg(F.min("doc_id").alias("a")), "distinct")
-        copies = members.join(distinct, ["group", "content"]).select("a", F.col("doc_id").alias("b")).where("a != b")
-        several = distinct.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        candidates = distinct.join(several, "group").select("group", F.col("a").alias("doc_id"))
+        distinct = space.save(members.groupBy("group", "content").agg(
+            F.min("doc_id").alias("a"), F.first("n_shingles").alias("n"), F.first("box").alias("box")), "distinct")
+        copies = members.join(distinct.select("group", "content", "a"), ["group", "content"]).select("a", F.col("doc_id").alias("b")).where("a != b")
+        several = distinct.groupBy("group").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+        candidates = distinct.join(several, "group").select("group", F.col("a").alias("doc_id"), "n", "box")
         links = space.save(_tree_links(space, docs, candidates, words, percent).unionByName(copies), "links")
         components = connect(links).withColumnRenamed("node", "doc_id")
         return space.save(sizes.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
